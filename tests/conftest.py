@@ -10,7 +10,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 def spark():
     from credere.session import build_session
 
-    s = build_session("local[4]", 8, extra={"spark.ui.showConsoleProgress": "false",
+    s = build_session("local[4]", 8, extra={"spark.ui.showConsoleProgress": "false", "spark.driver.memory": "12g",
                                              "spark.sql.autoBroadcastJoinThreshold": str(10 * 1024 * 1024)})
     yield s
     s.stop()
