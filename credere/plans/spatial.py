@@ -386,3 +386,61 @@ def income_grid_month(spark: SparkSession, data_dir: str, month: str = "2019-12-
                    .select("grid_id", F.coalesce("income", F.lit(DEFAULT_INCOME)).alias("income")))
             write_snapshot(cur, current_path)
     return res
+
+
+_GEO_CTE_SQL = f"""{CASES_CTE_SQL}, g AS (SELECT * FROM cases WHERE lat IS NOT NULL AND lon IS NOT NULL),
+cent AS (SELECT grid_id, avg(lat) AS lat, avg(lon) AS lon FROM cases
+         WHERE lat IS NOT NULL AND lon IS NOT NULL AND grid_id IS NOT NULL GROUP BY grid_id)"""
+
+
+def _grid_score_sql(train_cte: str, k: int, value: str, count_name: str, round_even: bool = False) -> str:
+    """DuckDB reference: brute-force kNN mean of ``value`` per grid and run, centroid fallback."""
+    score = "round_even(coalesce(tr.score, ps.score), 0)" if round_even else "coalesce(tr.score, ps.score)"
+    return f"""{train_cte},
+have AS (SELECT DISTINCT run, grid_id FROM bal),
+miss AS (SELECT m.run, c.grid_id, c.lat, c.lon FROM m CROSS JOIN cent c
+         WHERE NOT EXISTS (SELECT 1 FROM have h WHERE h.run = m.run AND h.grid_id = c.grid_id)),
+qs AS (SELECT DISTINCT run, lat, lon FROM (SELECT run, lat, lon FROM bal UNION ALL SELECT run, lat, lon FROM miss)),
+nn AS (SELECT q.run, q.lat, q.lon, p.{value} AS v,
+              row_number() OVER (PARTITION BY q.run, q.lat, q.lon ORDER BY {_lat_sql('q', 'p')}, p.pk) AS rn
+       FROM qs q JOIN bal p ON q.run = p.run),
+ps AS (SELECT run, lat, lon, avg(v) AS score FROM nn WHERE rn <= {k} GROUP BY run, lat, lon),
+tr AS (SELECT b.run, b.grid_id, avg(ps.score) AS score, count(*) AS n FROM bal b JOIN ps USING (run, lat, lon)
+       GROUP BY b.run, b.grid_id)
+SELECT c.grid_id, m.run AS month, {score} AS {'income' if round_even else 'score'}, coalesce(tr.n, 0) AS {count_name}
+FROM m CROSS JOIN cent c LEFT JOIN tr ON tr.run = m.run AND tr.grid_id = c.grid_id
+LEFT JOIN ps ON ps.run = m.run AND ps.lat = c.lat AND ps.lon = c.lon"""
+
+
+ROLLING_GEO_SCORES_SQL = _grid_score_sql(f"""WITH {_GEO_CTE_SQL},
+m AS (SELECT CAST(unnest(generate_series(DATE '2019-04-01', DATE '2019-12-01', INTERVAL 1 MONTH)) AS DATE) AS run),
+t AS (SELECT m.run, g.case_id AS pk, g.case_id, g.lat, g.lon, g.grid_id, g.fstqpd30 AS y,
+             {md5_key_sql("'s:' || g.case_id")} AS h
+      FROM g JOIN m ON g.decision_date >= m.run - INTERVAL 450 DAY AND g.decision_date < m.run - INTERVAL 150 DAY),
+bb AS (SELECT run, least(300000, sum(y)) AS b FROM t GROUP BY run),
+bal AS (SELECT r.* FROM (SELECT t.*, row_number() OVER (PARTITION BY run, y ORDER BY h, case_id) AS rn FROM t) r
+        JOIN bb USING (run) WHERE rn <= bb.b)""", 376, "y", "training_points")
+
+INCOME_GRID_MONTH_SQL = _grid_score_sql(f"""WITH {_GEO_CTE_SQL},
+p99 AS (SELECT quantile_cont(income, 0.99) AS v FROM cases WHERE income IS NOT NULL),
+m AS (SELECT DATE '2019-12-01' AS run),
+bal AS (SELECT m.run, g.case_id AS pk, g.lat, g.lon, g.grid_id, g.income FROM g, m
+        WHERE g.income IS NOT NULL AND g.income < (SELECT v FROM p99)
+          AND g.decision_date >= m.run - INTERVAL 181 DAY AND g.decision_date < m.run - INTERVAL 1 DAY)""",
+    201, "income", "training_points", round_even=True)
+
+
+def _gini_backtest_sql() -> str:
+    from credere.plans.monitoring import _auc_sql
+
+    rows = f"""WITH {_GEO_CTE_SQL},
+p AS (SELECT case_id, lat, lon, fstqpd30 AS y FROM g WHERE decision_date >= DATE '2018-01-01' AND decision_date < DATE '2018-07-01'),
+q AS (SELECT case_id, month, lat, lon, fstqpd30 AS y FROM g
+      WHERE month >= DATE '2018-11-01' AND month <= DATE '2019-12-01' AND matured_120 = 1),
+nn AS (SELECT q.case_id, p.y, row_number() OVER (PARTITION BY q.case_id ORDER BY {_lat_sql('q', 'p')}, p.case_id) AS rn FROM q, p),
+ksc AS (SELECT case_id, avg(y) AS score FROM nn WHERE rn <= 376 GROUP BY case_id),
+r AS (SELECT q.month, q.y, ksc.score AS s FROM q JOIN ksc USING (case_id))"""
+    return _auc_sql(rows, ["month"]) + "\nSELECT month, rows AS cases, bads, bads / rows AS bad_rate, 2 * auc - 1 AS gini FROM fin"
+
+
+GINI_BACKTEST_SQL = _gini_backtest_sql()

@@ -74,3 +74,20 @@ def test_density_counts_are_symmetric(spark, sf_small):
     for r in d.collect():
         vals = list(r)[1:]
         assert vals == sorted(vals)
+
+
+GRID_CASES = [
+    (sp.rolling_geo_scores, sp.ROLLING_GEO_SCORES_SQL, ["grid_id", "month"]),
+    (sp.income_grid_month, sp.INCOME_GRID_MONTH_SQL, ["grid_id"]),
+    (sp.gini_backtest, sp.GINI_BACKTEST_SQL, ["month"]),
+]
+
+
+@pytest.mark.parametrize("fn,sql,key", GRID_CASES, ids=[c[0].__name__ for c in GRID_CASES])
+def test_grid_scores_match_brute_force(spark, sf_mid, fn, sql, key):
+    assert_same(fn(spark, sf_mid), sql, sf_mid, key)
+
+
+def test_k_tuning_shape(spark, sf_small):
+    rows = sp.knn_k_tuning(spark, sf_small).collect()
+    assert len(rows) == 10 and sum(r["best"] for r in rows) == 1
