@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credere.functions.columns import flat_km, haversine_km, hash_rank_key, safe_div
+from credere.functions.columns import flat_km, haversine_km, hash_rank_key, logit, safe_div, sigmoid
 from credere.operators import metrics as M
 from credere.operators.sampling import smallest_by_hash
 from credere.operators.spatial import closer_than, knn_join, radius_counts
@@ -444,3 +444,37 @@ r AS (SELECT q.month, q.y, ksc.score AS s FROM q JOIN ksc USING (case_id))"""
 
 
 GINI_BACKTEST_SQL = _gini_backtest_sql()
+
+
+def grid_scoring_month(spark: SparkSession, data_dir: str, month: str = "2019-12-01", history_path: str | None = None,
+                       published_at: str | None = None) -> DataFrame:
+    """Monthly production run for one scoring month: the neighbourhood risk score and the
+    repayment-behaviour score of every grid, merged, turned into existing-customer and
+    new-to-credit grid scores by the segment scorecards, and (with ``history_path``)
+    published into the grid score history, replacing only that month.
+
+    A grid missing either input takes the fallback score of the unscored grid.
+    """
+    from credere.plans.applications import SCORECARDS
+    from credere.plans.grids import DEFAULT_SCORE_EXISTING, DEFAULT_SCORE_NEW
+
+    geo = rolling_geo_scores(spark, data_dir, first=month, last=month).select(
+        "grid_id", "month", F.col("score").alias("risk_score"))
+    beh = rolling_behaviour_scores(spark, data_dir, first=month, last=month).select(
+        "grid_id", "month", F.col("score").alias("behaviour_score"))
+    g = geo.join(beh, ["grid_id", "month"], "full")
+    lr, lb = logit("risk_score"), logit("behaviour_score")
+
+    def card(seg, default):
+        b, w1, w2 = SCORECARDS[seg]
+        s = sigmoid(F.lit(b) + w1 * lr + w2 * lb)
+        return F.when(F.col("risk_score").isNotNull() & F.col("behaviour_score").isNotNull(), s).otherwise(F.lit(default))
+
+    ts = F.lit(published_at).cast("timestamp_ntz") if published_at else F.localtimestamp()
+    out = g.select("grid_id", "month", ts.alias("published_at"), card("Others", DEFAULT_SCORE_EXISTING).alias("score_existing"),
+                   card("NTC", DEFAULT_SCORE_NEW).alias("score_new"), F.lit(None).cast("double").alias("income"),
+                   "risk_score", "behaviour_score")
+    if history_path:
+        write_partitions(out.drop("risk_score", "behaviour_score").withColumn("score_month", F.col("month")), history_path,
+                         ["score_month"])
+    return out
