@@ -31,7 +31,8 @@ def test_statement_ingest_matches_direct_parse(spark, sf_mid):
         r = got[d["request_id"]]
         si = root.find("SummaryInfo")
         assert r["total_credits"] == (_num(si.get("totalCredits")) if si is not None else None)
-        months = [m for m in root.find("MonthwiseDetails") or [] if m.tag == "MonthDetail"]
+        md = root.find("MonthwiseDetails")
+        months = [m for m in (md if md is not None else []) if m.tag == "MonthDetail"]
         for i in range(6):
             want = months[i].get("month") if i < len(months) else None
             assert r[f"month_{i}"] == want
