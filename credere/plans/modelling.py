@@ -192,7 +192,7 @@ def product_batch_scoring(spark: SparkSession, data_dir: str, model_dir: str | N
 
 def _class_weights(df: DataFrame) -> DataFrame:
     """Weight bads by goods / bads so both classes carry equal total weight."""
-    ratio = df.select((F.sum(1 - F.col("y")) / F.sum("y")).alias("r")).scalar()
+    ratio = df.select(F.coalesce(F.try_divide(F.sum(1 - F.col("y")), F.sum("y")), F.lit(1.0)).alias("r")).scalar()
     return df.withColumn("_w", F.when(F.col("y") == 1, ratio).otherwise(F.lit(1.0)))
 
 
