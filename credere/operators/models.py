@@ -60,11 +60,13 @@ def _sized(df: DataFrame, rows_per_partition: int = 200000) -> DataFrame:
 
 
 def fit_logistic(train: DataFrame, features: list[str], label: str, *, reg: float = 0.0, l1: float = 0.0,
-                 weight: str | None = None) -> PipelineModel:
-    """Logistic regression without standardisation; ``reg`` is MLlib's regParam (per-row scale)."""
+                 weight: str | None = None, standardize: bool = False, tol: float = 1e-10,
+                 max_iter: int = 500) -> PipelineModel:
+    """Logistic regression (by default without standardisation); ``reg`` is MLlib's regParam
+    (per-row scale) and ``l1`` the elastic-net mix."""
     asm = VectorAssembler(inputCols=features, outputCol="_features")
     lr = LogisticRegression(featuresCol="_features", labelCol=label, regParam=reg, elasticNetParam=l1,
-                            standardization=False, maxIter=500, tol=1e-10, predictionCol="_pred",
+                            standardization=standardize, maxIter=max_iter, tol=tol, predictionCol="_pred",
                             probabilityCol="_prob", rawPredictionCol="_raw")
     if weight:
         lr.setWeightCol(weight)

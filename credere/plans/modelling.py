@@ -97,12 +97,13 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(i + 1, n, v) for i, (n, v) in enumerate(imp)], "rank int, feature string, importance double")
 
 
-def cross_validated_gini(spark: SparkSession, data_dir: str, k: int = 5, max_iter: int = 40) -> DataFrame:
+def cross_validated_gini(spark: SparkSession, data_dir: str, k: int = 5, max_iter: int = 20) -> DataFrame:
     """Gini of the boosted model on each of five stratified folds, and their mean (fold 0)."""
     pop = stratified_folds_of(_population(spark, data_dir), "y", k).cache()
     scored = None
     for f in range(1, k + 1):
-        model = ML.BoostedBlend.fit(pop.filter(F.col("fold") != f), APP_FEATURES, "y", "risk_score", max_iter=max_iter)
+        model = ML.BoostedBlend.fit(_with_validation(pop.filter(F.col("fold") != f)), APP_FEATURES, "y", "risk_score",
+                                    validation="_valid", max_iter=max_iter)
         s = model.transform(pop.filter(F.col("fold") == f)).select("case_id", "fold", "y", "score")
         scored = s if scored is None else scored.unionByName(s)
     g = _gini(scored, "score", ["fold"]).select("fold", "rows", "bads", "gini")
