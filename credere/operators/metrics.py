@@ -43,8 +43,11 @@ def curve_points(df: DataFrame, by: list[str], target: str, score: str) -> DataF
     and group totals; the basis of ROC and precision-recall curves."""
     counts = score_counts(df, by, target, score)
     c = cumulative(counts, by, score, ["_bad", "_good", "_n"], descending=True)
-    tot = counts.groupBy(*by).agg(F.sum("_bad").alias("_B"), F.sum("_good").alias("_G"))
-    c = c.join(tot, by) if by else c.crossJoin(tot)
+    if by:
+        c = c.join(counts.groupBy(*by).agg(F.sum("_bad").alias("_B"), F.sum("_good").alias("_G")), by)
+    else:
+        c = c.withColumn("_B", counts.select(F.sum("_bad")).scalar()).withColumn(
+            "_G", counts.select(F.sum("_good")).scalar())
     return c.select(*by, F.col(score).alias("threshold"), F.col("cum__bad").alias("tp"),
                     F.col("cum__good").alias("fp"), F.col("cum__n").alias("n_above"),
                     F.col("_bad").alias("bads_at"), F.col("_n").alias("n_at"), "_B", "_G")
@@ -86,9 +89,11 @@ def precision_recall(df: DataFrame, target: str, score: str, by: list[str] | Non
     c = c.select(*by, "threshold", prec.alias("precision"), rec.alias("recall"),
                  ((rec - prev_rec) * prec).alias("_ap"),
                  ((rec - prev_rec) * (prec + prev_prec) / 2).alias("_tz"))
-    summ = c.groupBy(*by).agg(F.sum("_ap").alias("average_precision"), F.sum("_tz").alias("pr_auc"))
-    c = c.join(summ, by) if by else c.crossJoin(summ)
-    return c.drop("_ap", "_tz")
+    if by:
+        summ = c.groupBy(*by).agg(F.sum("_ap").alias("average_precision"), F.sum("_tz").alias("pr_auc"))
+        return c.join(summ, by).drop("_ap", "_tz")
+    return (c.withColumn("average_precision", c.select(F.sum("_ap")).scalar())
+            .withColumn("pr_auc", c.select(F.sum("_tz")).scalar()).drop("_ap", "_tz"))
 
 
 def score_buckets(df: DataFrame, target: str, score: str, key: str, n: int = 10,
@@ -98,8 +103,10 @@ def score_buckets(df: DataFrame, target: str, score: str, key: str, n: int = 10,
     by = by or []
     base = df.filter(F.col(score).isNotNull())
     p = positions(base, by, score, key, descending=True)
-    tot = base.groupBy(*by).agg(F.count(F.lit(1)).alias("_total"))
-    p = p.join(tot, by) if by else p.crossJoin(tot)
+    if by:
+        p = p.join(base.groupBy(*by).agg(F.count(F.lit(1)).alias("_total")), by)
+    else:
+        p = p.withColumn("_total", base.select(F.count(F.lit(1))).scalar())
     return p.withColumn("bucket", ntile_from_position("_pos", "_total", n)).drop("_pos", "_total")
 
 
@@ -149,7 +156,7 @@ def assign_quantile_bins(df: DataFrame, col: str, edges: DataFrame, by: list[str
     """bin = 1 + number of inner edges strictly below the value (right-closed bins, lowest
     edge in bin 1); ``lower``/``upper`` are the bin's edges. Null values get a null bin."""
     by = by or []
-    x = df.join(edges, by, "left") if by else df.crossJoin(edges)
+    x = df.join(edges, by, "left") if by else df.withColumn("edges", edges.select("edges").scalar())
     inner = F.slice("edges", 2, F.greatest(F.size("edges") - 2, F.lit(0)))
     b = F.when(F.col(col).isNotNull(),
                (1 + F.size(F.filter(inner, lambda e: e < F.col(col)))).cast("int"))
@@ -177,21 +184,20 @@ def psi_table(baseline: DataFrame, current: DataFrame, col: str, n: int = 10, fl
     spark = baseline.sparkSession
     b = baseline.filter(F.col(col).isNotNull())
     cur = current.filter(F.col(col).isNotNull())
-    rng = b.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(F.lit(1)).alias("nb"))
+    lo, hi = b.select(F.min(col)).scalar(), b.select(F.max(col)).scalar()
+    nb = b.select(F.count(F.lit(1))).scalar()
+    w = (hi - lo) / n
     bins = spark.range(1, n + 1).select(F.col("id").cast("int").alias("bin"))
-    bins = bins.crossJoin(rng)  # n rows times one row: a fixed-size grid of bins
-    w = (F.col("hi") - F.col("lo")) / n
-    bins = bins.select("bin", (F.col("lo") + (F.col("bin") - 1) * w).alias("lower"),
-                       (F.col("lo") + F.col("bin") * w).alias("upper"), "nb")
-    bb = (b.crossJoin(rng.select("lo", "hi"))
-          .withColumn("bin", equal_width_bin(F.col(col), F.col("lo"), F.col("hi"), n))
+    bins = bins.select("bin", (lo + (F.col("bin") - 1) * w).alias("lower"), (lo + F.col("bin") * w).alias("upper"),
+                       nb.alias("nb"))
+    bb = (b.withColumn("bin", equal_width_bin(F.col(col), lo, hi, n))
           .groupBy("bin").agg(F.count(F.lit(1)).alias("baseline_count")))
-    cc = cur.crossJoin(rng.select("lo", "hi"))
-    inside = (F.col(col) >= F.col("lo")) & (F.col(col) <= F.col("hi"))
-    cc = cc.withColumn("bin", F.when(inside, equal_width_bin(F.col(col), F.col("lo"), F.col("hi"), n)))
+    inside = (F.col(col) >= lo) & (F.col(col) <= hi)
+    cc = cur.withColumn("bin", F.when(inside, equal_width_bin(F.col(col), lo, hi, n)))
     ccount = cc.filter(F.col("bin").isNotNull()).groupBy("bin").agg(F.count(F.lit(1)).alias("current_count"))
-    ctot = cc.agg(F.count(F.lit(1)).alias("nc"), F.count_if(F.col("bin").isNull()).alias("out_of_range"))
-    t = (bins.join(bb, "bin", "left").join(ccount, "bin", "left").crossJoin(ctot)
+    t = (bins.join(bb, "bin", "left").join(ccount, "bin", "left")
+         .withColumn("nc", cc.select(F.count(F.lit(1))).scalar())
+         .withColumn("out_of_range", cc.select(F.count_if(F.col("bin").isNull())).scalar())
          .withColumn("baseline_count", F.coalesce("baseline_count", F.lit(0)))
          .withColumn("current_count", F.coalesce("current_count", F.lit(0))))
     bs = safe_div(F.col("baseline_count").cast("double"), F.col("nb"))

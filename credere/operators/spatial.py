@@ -38,7 +38,7 @@ def _xy(df: DataFrame, lat: str, lon: str, scale: float | None, prefix: str) ->
 
 
 def _stats(points: DataFrame, by: list[str]) -> dict:
-    aggs = [F.count(F.lit(1)).alias("n"), F.min("_py").alias("y0"), F.max("_py").alias("y1"),
+    aggs = [F.sum("_w").alias("n"), F.min("_py").alias("y0"), F.max("_py").alias("y1"),
             F.min("_px").alias("x0"), F.max("_px").alias("x1")]
     if by:
         aggs.append(F.count_distinct(*by).alias("runs"))
@@ -83,7 +83,7 @@ def knn_join(queries: DataFrame, points: DataFrame, k: int, *, pid: str, by: lis
             lat, lon, scale, "_p")
     p = p.drop(lat, lon)
     wcap = Window.partitionBy(*by, "_py", "_px").orderBy(F.col(pid))
-    p = p.withColumn("_rn", F.row_number().over(wcap)).filter(F.col("_rn") <= k).drop("_rn")
+    p = p.withColumn("_rn", F.row_number().over(wcap)).filter(F.col("_rn") <= k).drop("_rn").withColumn("_w", F.lit(1))
     # The capped points and the query locations are read several times below; writing them
     # to the shared checkpoint folder cuts their lineage (and survives executor loss).
     checkpoint_root(points.sparkSession)
@@ -91,9 +91,21 @@ def knn_join(queries: DataFrame, points: DataFrame, k: int, *, pid: str, by: lis
     st = _stats(p, by)
     if not st["n"]:
         return _empty_knn(queries, points, by, lat, lon, pid, payload)
+    cand = _candidates(queries, p, by, k, st, lat, lon, scale, per_tile)
+    w = Window.partitionBy(*by, lat, lon).orderBy(F.col("_d2"), F.col(pid))
+    ranked = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    dist = F.sqrt(F.col("_d2").cast("double"))
+    if scale:
+        dist = dist / scale
+    return ranked.select(*by, lat, lon, pid, *payload, dist.alias("distance"), F.col("rank").cast("int"))
+
+
+def _candidates(queries: DataFrame, p: DataFrame, by: list[str], k: int, st: dict, lat: str, lon: str,
+                scale: float | None, per_tile: float | None) -> DataFrame:
+    """(query location, point) pairs that can be among the k nearest, with squared distance
+    ``_d2``; points carry a weight ``_w`` (rows they stand for)."""
     s = _tile_size(st, per_tile or max(k / 6.0, 8.0), scale)
     p = p.withColumn("_ty", _tile(F.col("_py"), s)).withColumn("_tx", _tile(F.col("_px"), s))
-
     q = queries.select(*by, lat, lon).filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()).distinct()
     q = _xy(q, lat, lon, scale, "_q")
     q = q.withColumn("_ty", _tile(F.col("_qy"), s)).withColumn("_tx", _tile(F.col("_qx"), s)).checkpoint()
@@ -111,13 +123,56 @@ def knn_join(queries: DataFrame, points: DataFrame, k: int, *, pid: str, by: lis
     q = q.filter(ny * ny + nx * nx <= F.col("_dmax2")).drop("_ty", "_tx")
     cand = q.join(p.withColumnRenamed("_ty", "_cy").withColumnRenamed("_tx", "_cx"), by + ["_cy", "_cx"])
     dy, dx = F.col("_qy") - F.col("_py"), F.col("_qx") - F.col("_px")
-    cand = cand.withColumn("_d2", dy * dy + dx * dx).filter(F.col("_d2") <= F.col("_dmax2"))
-    w = Window.partitionBy(*by, lat, lon).orderBy(F.col("_d2"), F.col(pid))
-    ranked = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    dist = F.sqrt(F.col("_d2").cast("double"))
-    if scale:
-        dist = dist / scale
-    return ranked.select(*by, lat, lon, pid, *payload, dist.alias("distance"), F.col("rank").cast("int"))
+    return cand.withColumn("_d2", dy * dy + dx * dx).filter(F.col("_d2") <= F.col("_dmax2"))
+
+
+def knn_mean(queries: DataFrame, points: DataFrame, k: int, *, pid: str, value: str, by: list[str] | None = None,
+             lat: str = "lat", lon: str = "lon", scale: float | None = None,
+             per_tile: float | None = None) -> DataFrame:
+    """Mean of ``value`` over the k nearest points of every distinct query location, exactly as
+    :func:`knn_join` ranks them (distance, then lower ``pid``), without expanding every point.
+
+    Points are first grouped per exact location (count, value sum and the pid-ordered values),
+    candidates are (query, location) pairs, and locations are taken whole in distance order;
+    only the locations at the distance where the k-th point falls are opened up, and their
+    values taken in pid order. Returns ``by``, lat, lon, ``neighbours``, ``value_sum``, ``value_mean``.
+    """
+    by = list(by or [])
+    if not by:
+        queries, points = queries.withColumn("_run", F.lit(0)), points.withColumn("_run", F.lit(0))
+        return knn_mean(queries, points, k, pid=pid, value=value, by=["_run"], lat=lat, lon=lon, scale=scale,
+                        per_tile=per_tile).drop("_run")
+    p = _xy(points.select(*by, pid, lat, lon, value).filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()),
+            lat, lon, scale, "_p")
+    wcap = Window.partitionBy(*by, "_py", "_px").orderBy(F.col(pid))
+    p = p.withColumn("_rn", F.row_number().over(wcap)).filter(F.col("_rn") <= k)
+    g = p.groupBy(*by, "_py", "_px").agg(
+        F.count(F.lit(1)).alias("_w"), F.sum(F.col(value).cast("double")).alias("_sv"),
+        F.array_sort(F.collect_list(F.struct(F.col(pid).alias("pid"), F.col(value).cast("double").alias("v")))).alias("_rows"))
+    checkpoint_root(points.sparkSession)
+    g = g.checkpoint()
+    st = _stats(g, by)
+    key = by + [lat, lon]
+    if not st["n"]:
+        return queries.select(*key).limit(0).withColumn("neighbours", F.lit(0).cast("long")).withColumn(
+            "value_sum", F.lit(None).cast("double")).withColumn("value_mean", F.lit(None).cast("double"))
+    cand = _candidates(queries, g, by, k, st, lat, lon, scale, per_tile).select(*key, "_d2", "_w", "_sv", "_rows")
+    lv = cand.groupBy(*key, "_d2").agg(F.sum("_w").alias("_lw"), F.sum("_sv").alias("_lsv"))
+    before = Window.partitionBy(*key).orderBy("_d2").rowsBetween(Window.unboundedPreceding, -1)
+    lv = lv.withColumn("_before", F.coalesce(F.sum("_lw").over(before), F.lit(0)))
+    whole = lv.filter(F.col("_before") + F.col("_lw") <= k).groupBy(*key).agg(
+        F.sum("_lw").alias("_n_whole"), F.sum("_lsv").alias("_s_whole"))
+    edge = lv.filter((F.col("_before") < k) & (F.col("_before") + F.col("_lw") > k)).select(
+        *key, "_d2", (F.lit(k) - F.col("_before")).alias("_need"))
+    opened = (cand.join(edge, key + ["_d2"]).select(*key, "_need", F.explode("_rows").alias("_r"))
+              .withColumn("_i", F.row_number().over(Window.partitionBy(*key).orderBy(F.col("_r.pid"))))
+              .filter(F.col("_i") <= F.col("_need"))
+              .groupBy(*key).agg(F.count(F.lit(1)).alias("_n_edge"), F.sum("_r.v").alias("_s_edge")))
+    out = (cand.select(*key).distinct().join(whole, key, "left").join(opened, key, "left")
+           .withColumn("neighbours", F.coalesce("_n_whole", F.lit(0)) + F.coalesce("_n_edge", F.lit(0)))
+           .withColumn("value_sum", F.coalesce("_s_whole", F.lit(0.0)) + F.coalesce("_s_edge", F.lit(0.0))))
+    return out.select(*key, F.col("neighbours").cast("long"), "value_sum",
+                      (F.col("value_sum") / F.col("neighbours")).alias("value_mean"))
 
 
 def _empty_knn(queries, points, by, lat, lon, pid, payload):
@@ -144,8 +199,8 @@ def _with_distance_bound(q: DataFrame, p: DataFrame, by: list[str], k: int, st:
     off = F.sequence(F.lit(-2), F.lit(2))
     bound = None
     for li, sl in enumerate(levels):
-        lt = p.select(*by, _tile(F.col("_py"), sl).alias("_by"), _tile(F.col("_px"), sl).alias("_bx"))
-        counts = lt.groupBy(*by, "_by", "_bx").agg(F.count(F.lit(1)).alias("_n"))
+        lt = p.select(*by, "_w", _tile(F.col("_py"), sl).alias("_by"), _tile(F.col("_px"), sl).alias("_bx"))
+        counts = lt.groupBy(*by, "_by", "_bx").agg(F.sum("_w").alias("_n"))
         qt = q.select(*by, _tile(F.col("_qy"), sl).alias("_ly"), _tile(F.col("_qx"), sl).alias("_lx")).distinct()
         blk = (qt.withColumn("_dy", F.explode(off)).withColumn("_dx", F.explode(off))
                .withColumn("_by", F.col("_ly") + F.col("_dy")).withColumn("_bx", F.col("_lx") + F.col("_dx")))

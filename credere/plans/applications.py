@@ -19,7 +19,7 @@ def application_first_record(spark: SparkSession, data_dir: str, out_path: str |
 
     Without ``out_path`` a new folder under the session's checkpoint root is used.
     """
-    c = cases(spark, data_dir).select(*CASE_COLUMNS)
+    c = cases(spark, data_dir, text=True).select(*CASE_COLUMNS)
     path = out_path or scratch_path(spark, "case-table")
     c.write.mode("overwrite").partitionBy("month").parquet(path)
     return spark.read.parquet(path).select(*CASE_COLUMNS)
@@ -38,7 +38,7 @@ def address_line(parts: list[str], placeholder: str = "XNA", sep: str = ", ") ->
 
 
 def application_address(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cases(spark, data_dir).select("case_id", address_line(ADDRESS_PARTS).alias("address"))
+    return cases(spark, data_dir, text=True).select("case_id", address_line(ADDRESS_PARTS).alias("address"))
 
 
 APPLICATION_ADDRESS_SQL = f"""WITH {CASES_CTE_SQL}
@@ -58,7 +58,7 @@ def income_value(c: str) -> F.Column:
 
 def income_text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared and verified income text as numbers; cases with unusable characters dropped."""
-    c = cases(spark, data_dir)
+    c = cases(spark, data_dir, text=True)
     bad = (F.coalesce(F.col("declared_income").rlike(INCOME_REJECT_PATTERN), F.lit(False))
            | F.coalesce(F.col("verified_income").rlike(INCOME_REJECT_PATTERN), F.lit(False)))
     return c.filter(~bad).select("case_id", income_value("declared_income").alias("declared"),

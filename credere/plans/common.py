@@ -1,4 +1,4 @@
-"""Inputs shared by the jobs: the case table and reference SQL for it."""
+"""Inputs shared by the jobs: the case table and cross-check SQL for it."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from credere.sources.tables import read_table
 
 TARGETS = ["fpd30", "fspd30", "fstpd30", "fstqpd30"]
 
-# DuckDB reference for the case table (first approved record per case).
+# DuckDB cross-check for the case table (first approved record per case).
 CASES_CTE_SQL = """cases AS (
   SELECT * EXCLUDE (status, _rn),
          CASE WHEN bureau_score < 300 THEN 'NTC' WHEN bureau_score >= 300 THEN 'Others' END AS segment,
@@ -18,19 +18,27 @@ CASES_CTE_SQL = """cases AS (
         FROM applications WHERE status = 'APPROVED') t
   WHERE _rn = 1)"""
 
-# DuckDB reference: latest publication per grid and month.
+# DuckDB cross-check: latest publication per grid and month.
 GRID_LATEST_CTE_SQL = """gh AS (
   SELECT * EXCLUDE (_rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY grid_id, month ORDER BY published_at DESC) AS _rn
     FROM grid_history) t WHERE _rn = 1)"""
 
-# DuckDB reference: unsigned 64-bit key from the first 16 hex digits of md5.
+# DuckDB cross-check: unsigned 64-bit key from the first 16 hex digits of md5.
 def md5_key_sql(expr: str) -> str:
     return f"CAST(('0x' || substr(md5({expr}), 1, 16)) AS UBIGINT)"
 
 
-def cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_approved(read_table(spark, data_dir, "applications"))
+# Free-text application columns; most jobs never read them, so the case table leaves them
+# out unless asked and the Parquet scan skips them.
+TEXT_COLUMNS = ["phone", "street_number", "street", "locality", "district", "postcode", "declared_income",
+                "verified_income"]
+
+
+def cases(spark: SparkSession, data_dir: str, text: bool = False) -> DataFrame:
+    """The case table (first approved record per case); ``text`` keeps the free-text columns."""
+    apps = read_table(spark, data_dir, "applications")
+    return first_approved(apps if text else apps.drop(*TEXT_COLUMNS))
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -238,3 +238,27 @@ def gateway_model_scoring(spark: SparkSession, data_dir: str, model_path: str |
     train, test = _split(x, GATEWAY_TEST_FROM)
     loaded = _fit_blend(spark, _with_validation(train), feats, "gateway-model", model_path)
     return loaded.transform(test).select("case_id", "score", F.lit("test").alias("split"))
+
+
+def loyalty_blended_score(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                          max_iter: int = 30) -> DataFrame:
+    """Partner-data model for loyalty members: the case-level loyalty feature table, an
+    out-of-time split of matured durables cases, boosted trees stacked on the incumbent score
+    (fitted on training months, blended on held-out training rows), then the whole loyalty
+    base scored with the saved model. split is 'train', 'test' or 'base' (not matured or
+    other products)."""
+    from credere.plans.loyalty import loyalty_customer_features
+
+    feats_df = loyalty_customer_features(spark, data_dir)
+    c = cases(spark, data_dir).select("case_id", "risk_score")
+    x = feats_df.join(c, "case_id").filter(F.col("risk_score").isNotNull())
+    skip = {"case_id", "product", "decision_date", "matured_120", "fpd30", "fspd30", "fstpd30", "fstqpd30", "risk_score"}
+    numeric = [n for n, t in x.dtypes if n not in skip and t in ("double", "bigint", "int", "float", "smallint", "tinyint")]
+    feats = numeric + ["risk_score"]
+    x = x.withColumn("y", F.col(Y).cast("int"))
+    modelled = (F.col("product") == "CD") & (F.col("matured_120") == 1)
+    train = x.filter(modelled & (F.col("decision_date") < F.lit(TEST_FROM).cast("date")))
+    model = _fit_blend(spark, _with_validation(train), feats, "loyalty-model", model_path)
+    d = F.lit(TEST_FROM).cast("date")
+    split = F.when(modelled & (F.col("decision_date") < d), "train").when(modelled, "test").otherwise("base")
+    return model.transform(x).select("case_id", "score", split.alias("split"))

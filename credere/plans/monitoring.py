@@ -47,7 +47,7 @@ def gini_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _auc_sql(rows_cte: str, by: list[str], y: str = "y", s: str = "s") -> str:
-    """DuckDB reference for AUC with half credit for ties, per group."""
+    """DuckDB cross-check for AUC with half credit for ties, per group."""
     g = ", ".join(by)
     gsel = (g + ", ") if by else ""
     part = f"PARTITION BY {g}" if by else ""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from credere.functions.columns import flat_km, haversine_km, hash_rank_key, logit, safe_div, sigmoid
 from credere.operators import metrics as M
 from credere.operators.sampling import smallest_by_hash
-from credere.operators.spatial import closer_than, knn_join, radius_counts
+from credere.operators.spatial import closer_than, knn_join, knn_mean, radius_counts
 from credere.plans.balances import merge_balances, transitions
 from credere.plans.common import CASES_CTE_SQL, cases, md5_key_sql, table
 from credere.plans.grids import DEFAULT_INCOME, centroids
@@ -203,9 +203,9 @@ def knn_income(spark: SparkSession, data_dir: str, k: int = 201) -> DataFrame:
     t = g.filter(F.col("income").isNotNull() & (F.col("income") < p99) & (F.col("fstqpd30") == 0)
                  & (F.col("decision_date") >= _date("2019-06-03")) & (F.col("decision_date") < _date("2019-11-30")))
     q = g.filter(F.col("month") == _date("2019-12-01")).select("case_id", "lat", "lon", "income")
-    nn = neighbours(q.select("case_id", "lat", "lon"), _points(t, [F.col("income").alias("ninc")]), k, ["ninc"])
-    pred = nn.groupBy("case_id").agg(F.avg("ninc").alias("predicted_income"))
-    return q.join(pred, "case_id", "left").select("case_id", "predicted_income", F.col("income").alias("actual_income"))
+    pred = knn_mean(q.select("lat", "lon"), _points(t, [F.col("income").alias("ninc")]), k, pid="nid", value="ninc",
+                    scale=LATTICE).select("lat", "lon", F.col("value_mean").alias("predicted_income"))
+    return q.join(pred, ["lat", "lon"], "left").select("case_id", "predicted_income", F.col("income").alias("actual_income"))
 
 
 KNN_INCOME_SQL = f"""WITH {CASES_CTE_SQL}, p99 AS (SELECT quantile_cont(income, 0.99) v FROM cases WHERE income IS NOT NULL),
@@ -224,9 +224,9 @@ def gini_backtest(spark: SparkSession, data_dir: str, k: int = 376) -> DataFrame
     t = c.filter((F.col("decision_date") >= _date("2018-01-01")) & (F.col("decision_date") < _date("2018-07-01")))
     q = c.filter((F.col("month") >= _date("2018-11-01")) & (F.col("month") <= _date("2019-12-01"))
                  & (F.col("matured_120") == 1)).select("case_id", "month", "lat", "lon", F.col("fstqpd30").alias("y"))
-    nn = neighbours(q.select("case_id", "lat", "lon"), _points(t, [F.col("fstqpd30").cast("double").alias("ny")]), k, ["ny"])
-    sc = nn.groupBy("case_id").agg(F.avg("ny").alias("score"))
-    s = q.join(sc, "case_id")
+    sc = knn_mean(q.select("lat", "lon"), _points(t, [F.col("fstqpd30").cast("double").alias("ny")]), k, pid="nid",
+                  value="ny", scale=LATTICE).select("lat", "lon", F.col("value_mean").alias("score"))
+    s = q.join(sc, ["lat", "lon"])
     g = M.auc_by(s, ["month"], "y", "score")
     return g.select("month", F.col("rows").alias("cases"), "bads", (F.col("bads") / F.col("rows")).alias("bad_rate"), "gini")
 
@@ -303,8 +303,8 @@ def score_grids(train: DataFrame, cents: DataFrame, k: int, first: str, last: st
     missing = grid_runs.join(have, ["run", "grid_id"], "left_anti")
     qlocs = train.select("run", "lat", "lon").unionByName(
         missing.select("run", F.col("clat").alias("lat"), F.col("clon").alias("lon")))
-    nn = knn_join(qlocs, pts, k, pid="nid", by=["run"], scale=LATTICE, payload=["nv"])
-    ps = nn.groupBy("run", "lat", "lon").agg(F.avg("nv").alias("score"))
+    ps = knn_mean(qlocs, pts, k, pid="nid", value="nv", by=["run"], scale=LATTICE).select(
+        "run", "lat", "lon", F.col("value_mean").alias("score"))
     trained = (train.join(ps, ["run", "lat", "lon"]).groupBy("run", "grid_id")
                .agg(F.avg("score").alias("score"), F.count(F.lit(1)).alias(count_name)))
     trained = trained.join(cg.select("grid_id"), "grid_id")
@@ -394,7 +394,7 @@ cent AS (SELECT grid_id, avg(lat) AS lat, avg(lon) AS lon FROM cases
 
 
 def _grid_score_sql(train_cte: str, k: int, value: str, count_name: str, round_even: bool = False) -> str:
-    """DuckDB reference: brute-force kNN mean of ``value`` per grid and run, centroid fallback."""
+    """DuckDB cross-check: brute-force kNN mean of ``value`` per grid and run, centroid fallback."""
     score = "round_even(coalesce(tr.score, ps.score), 0)" if round_even else "coalesce(tr.score, ps.score)"
     return f"""{train_cte},
 have AS (SELECT DISTINCT run, grid_id FROM bal),

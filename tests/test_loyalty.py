@@ -22,7 +22,7 @@ def test_matches_sql(spark, sf_mid, fn, sql, key):
 def test_later_events_never_change_features(spark, sf_small):
     from pyspark.sql import functions as F
 
-    c = ly.cases(spark, sf_small)
+    c = ly.cases(spark, sf_small, text=True)
     act = ly.table(spark, sf_small, "loyalty_activity")
     base = ly.summary(ly.prior_activity(c, act))
     # made-up events dated far after every decision

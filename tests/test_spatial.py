@@ -91,3 +91,26 @@ def test_grid_scores_match_brute_force(spark, sf_mid, fn, sql, key):
 def test_k_tuning_shape(spark, sf_small):
     rows = sp.knn_k_tuning(spark, sf_small).collect()
     assert len(rows) == 10 and sum(r["best"] for r in rows) == 1
+
+
+def test_knn_mean_equals_brute_force(spark):
+    from credere.operators.spatial import knn_mean
+
+    rng = random.Random(3)
+    # made-up lattice points with many rows per location (as balance months of one case)
+    pts = []
+    for i in range(600):
+        loc = rng.randint(0, 80)
+        y, x = loc // 9, loc % 9
+        pts.append((i, 20 + y / 10000.0, 78 + x / 10000.0, float(rng.random() < 0.3)))
+    qs = [(20 + rng.randint(-2, 10) / 10000.0, 78 + rng.randint(-2, 10) / 10000.0) for _ in range(30)]
+    pdf = spark.createDataFrame(pts, "nid long, lat double, lon double, v double")
+    qdf = spark.createDataFrame(qs, "lat double, lon double")
+    for k in (1, 5, 37, 200, 700):
+        got = {(r["lat"], r["lon"]): (r["neighbours"], r["value_mean"])
+               for r in knn_mean(qdf, pdf, k, pid="nid", value="v", scale=10000.0).collect()}
+        for q in qs:
+            qy, qx = round(q[0] * 10000), round(q[1] * 10000)
+            ds = sorted(((qy - round(p[1] * 10000)) ** 2 + (qx - round(p[2] * 10000)) ** 2, p[0], p[3]) for p in pts)[:k]
+            n, m = got[q]
+            assert n == len(ds) and m == pytest.approx(sum(d[2] for d in ds) / len(ds)), (k, q)
