@@ -35,10 +35,19 @@ TEXT_COLUMNS = ["phone", "street_number", "street", "locality", "district", "pos
                 "verified_income"]
 
 
-def cases(spark: SparkSession, data_dir: str, text: bool = False) -> DataFrame:
-    """The case table (first approved record per case); ``text`` keeps the free-text columns."""
+# Columns every case extract needs: the pick order, the approval filter, month and segment.
+CASE_KEYS = ["case_id", "record_ts", "record_id", "status", "decision_date", "bureau_score"]
+
+
+def cases(spark: SparkSession, data_dir: str, text: bool = False, columns: list[str] | None = None) -> DataFrame:
+    """The case table (first approved record per case); ``text`` keeps the free-text columns,
+    and ``columns`` narrows the extract (and so the Parquet scan) to what a job reads."""
     apps = read_table(spark, data_dir, "applications")
-    return first_approved(apps if text else apps.drop(*TEXT_COLUMNS))
+    if columns is not None:
+        apps = apps.select(*dict.fromkeys(CASE_KEYS + list(columns)))
+    elif not text:
+        apps = apps.drop(*TEXT_COLUMNS)
+    return first_approved(apps)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

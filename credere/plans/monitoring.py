@@ -12,12 +12,21 @@ from pyspark.sql import functions as F
 
 from credere.functions.columns import safe_div
 from credere.operators import metrics as M
-from credere.plans.common import CASES_CTE_SQL, GRID_LATEST_CTE_SQL, TARGETS, cases, table
+from credere.plans.common import CASES_CTE_SQL, GRID_LATEST_CTE_SQL, TARGETS, table
+from credere.plans.common import cases as _all_cases
 from credere.operators.cases import modelling_population as _population, pick_per_key
 from credere.sources.tables import write_partitions
 
 Y, S = "fstqpd30", "risk_score"
 
+# The application columns the monitoring jobs read; the case extract scans only these.
+MONITOR_COLUMNS = ["product", "risk_score", "matured_120", "fpd30", "fspd30", "fstpd30", "fstqpd30", "income", "debt",
+                   "instalment", "grid_id"]
+
+
+def cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _all_cases(spark, data_dir, columns=MONITOR_COLUMNS)
+
 
 def _scored(spark, data_dir) -> DataFrame:
     """Matured cases with an incumbent score: the monitoring population."""
