@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,3 +49,25 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
 def text_key(text: str = "text") -> Column:
     """A 128-bit digest that stands for a whole text: equal texts share it. Null counts as empty."""
     return F.md5(F.coalesce(F.col(text), F.lit("")))
+
+
+FILTER_BITS = 26
+
+
+def bit_filter(hashes: DataFrame, column: str) -> np.ndarray:
+    """Which of 2**26 ranges of 64-bit hashes occur: 8 MB to broadcast, whatever the table's size.
+
+    It lets tasks leave out most rows that a later join would drop; the join still decides.
+    """
+    place = F.shiftrightunsigned(F.col(column), 64 - FILTER_BITS)
+    marked = (hashes.select(F.shiftrightunsigned(place, 3).cast("int").alias("byte"), F.pmod(place, F.lit(8)).cast("int").alias("bit"))
+              .groupBy("byte").agg(F.bit_or(F.expr("shiftleft(1, bit)")).alias("bits")).toPandas())
+    bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    bits[marked["byte"].to_numpy(np.int64)] = marked["bits"].to_numpy(np.uint8)
+    return bits
+
+
+def in_filter(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each unsigned hash lies in a marked range."""
+    at = hashes >> np.uint64(64 - FILTER_BITS)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1

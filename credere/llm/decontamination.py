@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from credere.llm.common import text_key
+from credere.llm.common import bit_filter, in_filter, text_key
 from credere.llm.words import gapped_hashes, word_hashes
 from credere.sources import read_table
 
@@ -26,7 +26,6 @@ STRETCH = 13
 AGREE = 0.8
 AROUND = STRETCH - 1  # words on either side of a seed that a stretch through it can reach
 WIDTH = 2 * AROUND + 6
-FILTER_BITS = 26
 
 
 def seeds(text: str | None, keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, int]:
@@ -44,11 +43,6 @@ def seeds(text: str | None, keep: np.ndarray | None = None) -> tuple[np.ndarray,
     return np.concatenate(hashes).view(np.int64), padded[at[:, None] + np.arange(WIDTH)], len(words)
 
 
-def in_filter(bits: np.ndarray, h: np.ndarray) -> np.ndarray:
-    at = h >> np.uint64(64 - FILTER_BITS)
-    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
 def seed_table(texts: DataFrame, keep: np.ndarray | None = None) -> DataFrame:
     """(id, text) -> (seed, around, words, id): one row per seed occurrence."""
     shared = texts.sparkSession.sparkContext.broadcast(keep)
@@ -70,22 +64,6 @@ def seed_table(texts: DataFrame, keep: np.ndarray | None = None) -> DataFrame:
     return texts.select("id", "text").mapInPandas(cut, f"seed long, around binary, words long, id {id_type}")
 
 
-def seed_filter(benchmark: DataFrame) -> np.ndarray:
-    """Which of 2**26 hash ranges hold a benchmark seed: 8 MB whatever the benchmark's size."""
-
-    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for body in batch["text"]:
-                h = seeds(body)[0].view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-                yield pd.DataFrame({"byte": (h >> np.uint64(3)).astype(np.int64), "bit": (1 << (h & np.uint64(7)).astype(np.int32))})
-
-    bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    marked = benchmark.select("text").mapInPandas(mark, "byte long, bit int").groupBy("byte").agg(F.bit_or("bit").alias("bit"))
-    for part in marked.toPandas().itertuples():
-        bits[part.byte] = part.bit
-    return bits
-
-
 @F.pandas_udf(IntegerType())
 def agreement(around: pd.Series, reference: pd.Series, words: pd.Series) -> pd.Series:
     """Percent of agreeing words in the best stretch through the seed."""
@@ -112,7 +90,7 @@ def contaminated_texts(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     reference = seed_table(items).groupBy("seed", F.col("around").alias("reference")).agg(
         F.min("id").alias("item_id"), F.min("words").alias("item_words"))
     texts = documents.select(text_key().alias("id"), "text").filter("text is not null")
-    hits = seed_table(texts, seed_filter(items)).join(reference, "seed")
+    hits = seed_table(texts, bit_filter(reference, "seed")).join(reference, "seed")
     found = hits.select("id", "item_id", agreement("around", "reference", "item_words").alias("agreement"))
     return (found.filter(F.col("agreement") >= int(100 * AGREE))
             .groupBy("id", "item_id").agg(F.max("agreement").alias("agreement")))
