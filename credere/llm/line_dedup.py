@@ -103,12 +103,15 @@ def edits_within(a: str, b: str, most: int) -> int:
     return min(distance, most + 1)
 
 
-def letter_pairs(line: str) -> int:
-    """64 parities of the line's letter pairs; one edit changes at most four of them."""
+def parities(line: str) -> tuple[int, int]:
+    """64 parities each of the line's letters and letter pairs; one edit changes at most two and four of them."""
     codes = np.frombuffer(line.encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
-    bits = mixed(codes[:-1] * np.uint64(0x1000003) + codes[1:]) >> np.uint64(58)
-    odd = np.bincount(bits.astype(np.int64), minlength=64) & 1
-    return int(np.packbits(odd.astype(np.uint8)).view(np.int64)[0])
+
+    def odd(values: np.ndarray) -> int:
+        counts = np.bincount((mixed(values) >> np.uint64(58)).astype(np.int64), minlength=64)
+        return int(np.packbits((counts & 1).astype(np.uint8)).view(np.int64)[0])
+
+    return odd(codes), odd(codes[:-1] * np.uint64(0x1000003) + codes[1:])
 
 
 class Lines:
@@ -154,7 +157,7 @@ def line_keys(texts: DataFrame) -> DataFrame:
 
 
 def line_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(line, content, pairs) of the distinct lines in ``wanted``."""
+    """(line, content, letters, pairs) of the distinct lines in ``wanted``."""
     shared = texts.sparkSession.sparkContext.broadcast(bit_filter(wanted, "line"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,11 +165,13 @@ def line_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             _, first = np.unique(found.hashes, return_index=True)
             first = first[in_filter(shared.value, found.hashes[first])]
             content = [found.text[s:e] for s, e in zip(found.starts[first], found.ends[first])]
+            odd = np.array([parities(c) for c in content], np.int64).reshape(-1, 2)
             yield pd.DataFrame({"line": found.hashes[first].view(np.int64), "content": pd.Series(content, dtype="object"),
-                                "pairs": np.array([letter_pairs(c) for c in content], np.int64)})
+                                "letters": odd[:, 0], "pairs": odd[:, 1]})
 
-    found = texts.select("text").mapInPandas(cut, "line long, content string, pairs long")
-    return found.join(wanted, "line", "left_semi").groupBy("line").agg(F.first("content").alias("content"), F.first("pairs").alias("pairs"))
+    found = texts.select("text").mapInPandas(cut, "line long, content string, letters long, pairs long")
+    return found.join(wanted, "line", "left_semi").groupBy("line").agg(
+        *[F.first(c).alias(c) for c in ("content", "letters", "pairs")])
 
 
 def close_lines(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -194,8 +199,9 @@ def line_classes(texts: DataFrame) -> DataFrame:
     placed = (grouped.filter("line <> pivot").join(classes.withColumnRenamed("id", "line"), "line", "left")
               .withColumn("component", F.coalesce("component", "line")))
     several = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("key")
-    placed = placed.join(several, "key").join(contents.select("line", "pairs"), "line").select("key", "line", "component", "pairs")
+    placed = placed.join(several, "key").join(contents.drop("content"), "line").select("key", "line", "component", "letters", "pairs")
     rest = placed.alias("l").join(placed.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.component") < F.col("r.component"))
+                                  & (F.bit_count(F.col("l.letters").bitwiseXOR(F.col("r.letters"))) <= 2 * EDITS)
                                   & (F.bit_count(F.col("l.pairs").bitwiseXOR(F.col("r.pairs"))) <= 4 * EDITS))
     rest = saved(rest.select(F.col("l.line").alias("a"), F.col("r.line").alias("b")).distinct(), "left-over-lines")
     if rest.isEmpty():
