@@ -5,8 +5,8 @@ equal with a probability that is exactly their weighted Jaccard similarity, so t
 samples of a band become candidates, and their true similarity decides. Equal texts count as one.
 
 A bucket may hold a large part of the corpus, so its members are compared with one of them, not with
-each other. What is left over, members of other classes that the triangle inequality does not rule
-out, is compared afterwards, so no link between classes is lost.
+each other. Buckets whose members then still fall into several classes are split by longer bands, in
+which hardly any but true near-duplicates meet, and what meets there is compared in full.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credere.llm.common import saved, text_key
@@ -25,12 +25,13 @@ from credere.llm.words import gapped_hashes, mixed, word_hashes
 from credere.sources import read_table
 
 WORDS = 5
-BANDS, ROWS = 10, 3
+BANDS = (10, 3)  # bands, and samples in each: two texts of similarity 0.8 meet with 99.9%
+FINE_BANDS = (40, 10)  # 99% at 0.8, but 2% at 0.5
 COUNTER_BITS = 18
 CHUNK = 1024
 
 _rng = np.random.default_rng(11)
-_FACTORS = (_rng.integers(1, 1 << 62, BANDS * ROWS, np.uint64) << np.uint64(1)) | np.uint64(1)
+_FACTORS = (_rng.integers(1, 1 << 62, FINE_BANDS[0] * FINE_BANDS[1], np.uint64) << np.uint64(1)) | np.uint64(1)
 _GAMMA = np.sort(_rng.gamma(2.0, 1.0, (1 << 16) * 16)).reshape(-1, 16).mean(1).astype(np.float32)  # quantiles
 _LOG_GAMMA = np.log(_GAMMA)
 
@@ -80,7 +81,7 @@ def weighted_shingles(text: str | None, idf: np.ndarray) -> tuple[np.ndarray, np
     return found, (1 + np.log(counts)).astype(np.float32) * idf[counter(found)]
 
 
-def band_hashes(text: str | None, idf: np.ndarray) -> list[int] | None:
+def band_hashes(text: str | None, idf: np.ndarray, bands: tuple[int, int] = BANDS) -> list[int] | None:
     """One hash per band of consistent weighted samples; None for a text without words.
 
     For a shingle of weight w, with r, c ~ Gamma(2, 1) and b ~ Uniform(0, 1) fixed by its hash, the
@@ -89,12 +90,12 @@ def band_hashes(text: str | None, idf: np.ndarray) -> list[int] | None:
     found, weights = weighted_shingles(text, idf)
     if not len(found):
         return None
-    best = np.full(len(_FACTORS), np.inf, np.float32)
-    sample = np.zeros(len(_FACTORS), np.uint64)
-    k = np.arange(len(_FACTORS))
-    for start in range(0, len(found), 4096):
-        piece, log_w = found[start:start + 4096], np.log(weights[start:start + 4096])
-        x = piece[None, :] * _FACTORS[:, None]
+    k = np.arange(bands[0] * bands[1])
+    best = np.full(len(k), np.inf, np.float32)
+    sample = np.zeros(len(k), np.uint64)
+    for start in range(0, len(found), 1024):
+        piece, log_w = found[start:start + 1024], np.log(weights[start:start + 1024])
+        x = piece[None, :] * _FACTORS[:len(k), None]
         x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
         low = x.view(np.uint16).reshape(*x.shape, 4)
         r, log_c = _GAMMA[low[..., 3]], _LOG_GAMMA[low[..., 2]]
@@ -106,10 +107,9 @@ def band_hashes(text: str | None, idf: np.ndarray) -> list[int] | None:
         best[better] = a[k, at][better]
         chosen = mixed(piece[at] + t[k, at].astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         sample[better] = chosen[better]
-    bands = sample.reshape(BANDS, ROWS)
-    h = np.arange(BANDS, dtype=np.uint64)
-    for row in range(ROWS):
-        h = mixed(h * np.uint64(0x9E3779B97F4A7C15) + bands[:, row])
+    h = np.arange(bands[0], dtype=np.uint64)
+    for row in sample.reshape(bands).T:
+        h = mixed(h * np.uint64(0x9E3779B97F4A7C15) + row)
     return h.view(np.int64).tolist()
 
 
@@ -144,12 +144,15 @@ def duplicate_texts(documents: DataFrame, least: float = 0.8) -> DataFrame:
     idf = shingle_idf(texts)
     shared = spark.sparkContext.broadcast(idf)
 
-    @F.pandas_udf("array<long>")
-    def bands(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for bodies in batches:
-            yield pd.Series([band_hashes(body, shared.value) for body in bodies], dtype="object")
+    def bands(size: tuple[int, int]) -> Column:
+        @F.pandas_udf("array<long>")
+        def hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for bodies in batches:
+                yield pd.Series([band_hashes(body, shared.value, size) for body in bodies], dtype="object")
 
-    signed = saved(texts.select(text_key().alias("id"), bands("text").alias("bands")).filter("bands is not null")
+        return hashes("text")
+
+    signed = saved(texts.select(text_key().alias("id"), bands(BANDS).alias("bands")).filter("bands is not null")
                    .groupBy("id").agg(F.first("bands").alias("bands")), "shingle-samples")
     members = signed.select("id", F.explode("bands").alias("bucket"))
     shared_buckets = (members.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last"), F.count("*").alias("size"))
@@ -163,15 +166,14 @@ def duplicate_texts(documents: DataFrame, least: float = 0.8) -> DataFrame:
     links = scored.filter(F.col("similarity") >= least).select("a", "b")
     classes = saved(connected_components(links), "classes")
 
-    # members of different classes of one bucket; distance is 1 - similarity and obeys the triangle inequality
-    placed = (grouped.filter("size > 2 and id <> pivot").join(scored.select(F.col("a").alias("id"), F.col("b").alias("pivot"), "similarity"), ["id", "pivot"])
-              .join(classes, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    several = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("bucket")
-    placed = placed.join(several, "bucket").select("bucket", "id", "component", "similarity")
-    left, right = placed.alias("l"), placed.alias("r")
-    rest = left.join(right, (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.component") < F.col("r.component"))
-                     & (F.abs(F.col("l.similarity") - F.col("r.similarity")) <= 1 - least + 1e-6)
-                     & (F.col("l.similarity") + F.col("r.similarity") <= 1 + least + 1e-6))
+    placed = (grouped.filter("size > 2 and id <> pivot").join(classes, "id", "left")
+              .withColumn("component", F.coalesce("component", "id")))
+    several = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
+    placed = placed.join(several, "bucket").select("id", "component").distinct()
+    fine = saved(placed.join(unique, "id").select("id", "component", F.explode(bands(FINE_BANDS)).alias("bucket")), "fine-buckets")
+    several = fine.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("bucket")
+    fine = fine.join(several, "bucket")
+    rest = fine.alias("l").join(fine.alias("r"), (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.component") < F.col("r.component")))
     rest = saved(rest.select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct(), "left-over-pairs")
     if rest.isEmpty():
         return classes
