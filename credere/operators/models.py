@@ -126,17 +126,14 @@ class BoostedBlend:
 
     @classmethod
     def fit(cls, train: DataFrame, features: list[str], label: str, incumbent: str, validation: str | None = None,
-            weight: str | None = None, min_bads: int = 25, **kw) -> "BoostedBlend":
+            weight: str | None = None, blend_c: float = 1.0, **kw) -> "BoostedBlend":
         trees = fit_boosted(train, features, label, validation=validation, weight=weight, **kw)
         # the validation rows only steer early stopping, so the trees have not fitted them:
         # the blend weights are learned there, out of the trees' sample
         rows = train.filter(F.col(validation)) if validation else train
         s = _blend_inputs(score(trees, rows, features, tree=True, out="_tree"), incumbent)
-        # with too few held-out bads the tree weight cannot be estimated: keep the
-        # (recalibrated) incumbent alone rather than trust an unstable blend
-        bads = s.select(F.sum(F.col(label).cast("long"))).first()[0] or 0
-        inputs = ["_l_inc", "_l_tree"] if bads >= min_bads else ["_l_inc"]
-        blend = fit_logistic(s, inputs, label)
+        # a fixed ridge penalty on the summed loss: with little evidence both weights shrink smoothly
+        blend = fit_logistic(s, ["_l_inc", "_l_tree"], label, reg=ridge_reg_param(blend_c, max(1, s.count())))
         return cls(trees, blend, features, incumbent)
 
     def transform(self, df: DataFrame, out: str = "score") -> DataFrame:

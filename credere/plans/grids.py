@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from credere.operators.cases import pick_per_key
 from credere.plans.common import CASES_CTE_SQL, GRID_LATEST_CTE_SQL, cases, table
-from credere.sources.tables import write_partitions, write_snapshot
+from credere.sources.tables import upsert_partitions, write_partitions, write_snapshot
 
 # Scores given to a grid with no published value: the scorecard outputs of an unscored grid
 # for existing and new-to-credit customers, and the default monthly income.
@@ -64,14 +64,14 @@ SELECT cell_y, cell_x, cell_y / 100 AS lat0, cell_x / 100 AS lon0, count(*) AS c
 def grid_score_publish(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Upsert published grid scores into the history, latest publication winning.
 
-    With ``table_path`` the history is written partitioned by month, overwriting only the
-    months being published; publishing the same rows again leaves the same table.
+    With ``table_path`` the publications are merged into the history there, partitioned by month:
+    grids that are not published again stay, and publishing the same rows again changes nothing.
     """
-    h = latest_publication(table(spark, data_dir, "grid_history"))
+    h = table(spark, data_dir, "grid_history")
     if table_path:
-        write_partitions(h.withColumn("score_month", F.col("month")), table_path, ["score_month"])
-        return spark.read.parquet(table_path).drop("score_month")
-    return h
+        upsert_partitions(h.withColumn("score_month", F.col("month")), table_path, "score_month", lambda rows: rows.distinct())
+        h = spark.read.parquet(table_path).drop("score_month")
+    return latest_publication(h)
 
 
 GRID_SCORE_PUBLISH_SQL = """SELECT grid_id, month, max(published_at) AS published_at,

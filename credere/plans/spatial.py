@@ -18,7 +18,7 @@ from credere.operators.spatial import closer_than, knn_join, knn_mean, radius_co
 from credere.plans.balances import merge_balances, transitions
 from credere.plans.common import CASES_CTE_SQL, cases, md5_key_sql, table
 from credere.plans.grids import DEFAULT_INCOME, centroids
-from credere.sources.tables import write_partitions, write_snapshot
+from credere.sources.tables import upsert_partitions, write_partitions, write_snapshot
 
 LATTICE = 10000.0
 RADII = [0.005, 0.01, 0.02, 0.03, 0.05]
@@ -446,6 +446,13 @@ r AS (SELECT q.month, q.y, ksc.score AS s FROM q JOIN ksc USING (case_id))"""
 GINI_BACKTEST_SQL = _gini_backtest_sql()
 
 
+def keep_income(rows: DataFrame) -> DataFrame:
+    """Old and new publications of a month, the new ones completed by the income their grid last had."""
+    last = rows.filter("income is not null").groupBy("grid_id", "month").agg(F.max_by("income", "published_at").alias("_income"))
+    return (rows.join(last, ["grid_id", "month"], "left").withColumn("income", F.coalesce("income", "_income"))
+            .drop("_income").distinct())
+
+
 def grid_scoring_month(spark: SparkSession, data_dir: str, month: str = "2019-12-01", history_path: str | None = None,
                        published_at: str | None = None) -> DataFrame:
     """Monthly production run for one scoring month: the neighbourhood risk score and the
@@ -475,6 +482,6 @@ def grid_scoring_month(spark: SparkSession, data_dir: str, month: str = "2019-12
                    card("NTC", DEFAULT_SCORE_NEW).alias("score_new"), F.lit(None).cast("double").alias("income"),
                    "risk_score", "behaviour_score")
     if history_path:
-        write_partitions(out.drop("risk_score", "behaviour_score").withColumn("score_month", F.col("month")), history_path,
-                         ["score_month"])
+        published = out.drop("risk_score", "behaviour_score").withColumn("score_month", F.col("month"))
+        upsert_partitions(published, history_path, "score_month", keep_income)
     return out

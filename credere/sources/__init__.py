@@ -6,6 +6,7 @@ from credere.sources.tables import (
     read_table,
     read_text_files,
     write_partitions,
+    upsert_partitions,
     write_snapshot,
 )
 

@@ -6,11 +6,15 @@ Every reader takes the folder or path as an argument; nothing here names a fixed
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from credere.session import scratch_path
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table ``<data_dir>/<name>.parquet`` (file or folder)."""
@@ -91,6 +95,27 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
 
+def upsert_partitions(new: DataFrame, path: str, partition: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge rows into a partitioned table.
+
+    Only partitions with new rows are written again; ``merge`` gets their old and new rows together
+    and returns one row per key. The merged rows are staged first, since Spark cannot overwrite what
+    it is reading.
+    """
+    spark = new.sparkSession
+    try:
+        old = spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = new
+    else:
+        rows = old.join(new.select(partition).distinct(), partition, "left_semi").unionByName(new, allowMissingColumns=True)
+    staged = scratch_path(spark, "upsert")
+    merge(rows).write.parquet(staged)
+    write_partitions(spark.read.parquet(staged), path, [partition])
+
+
 def read_text_files(spark: SparkSession, folder: str, glob: str = "*.xml") -> DataFrame:
     """One row per file: ``file_name`` and the whole text as ``xml``."""
     return (spark.read.option("wholetext", "true").option("pathGlobFilter", glob)
