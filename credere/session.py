@@ -36,11 +36,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set by the cluster (a shared file system); only when it
-    is unset, as in local tests, a fresh folder under the system temp dir is taken.
+    On a cluster this must be set (a shared file system), or an error is raised; a local
+    session without it takes a fresh folder under the system temp dir.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"credere-ckpt-{uuid.uuid4().hex[:12]}")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
