@@ -12,8 +12,8 @@ can hold its answer, found from per-tile counts:
   distance; only tiles within that bound are joined, then ``row_number() <= k`` (which
   Spark limits map-side before the shuffle).
 
-With ``scale`` set (coordinates on a 1/scale-degree lattice), distances are computed on
-integers, so equal distances tie exactly.
+With ``scale`` set, points lie on a 1/scale-degree lattice and are held as integers, so equal
+distances tie exactly. Query locations between lattice points keep their own coordinates.
 """
 
 from __future__ import annotations
@@ -37,6 +37,12 @@ def _xy(df: DataFrame, lat: str, lon: str, scale: float | None, prefix: str) ->
     return df.withColumn(prefix + "y", y).withColumn(prefix + "x", x)
 
 
+def _query_xy(df: DataFrame, lat: str, lon: str, scale: float | None) -> DataFrame:
+    """Query coordinates in lattice steps; eight decimals only remove the noise of the multiplication."""
+    y, x = (F.round(F.col(c).cast("double") * (scale or 1.0), 8) if scale else F.col(c).cast("double") for c in (lat, lon))
+    return df.withColumn("_qy", y).withColumn("_qx", x)
+
+
 def _stats(points: DataFrame, by: list[str]) -> dict:
     aggs = [F.sum("_w").alias("n"), F.min("_py").alias("y0"), F.max("_py").alias("y1"),
             F.min("_px").alias("x0"), F.max("_px").alias("x1")]
@@ -107,7 +113,7 @@ def _candidates(queries: DataFrame, p: DataFrame, by: list[str], k: int, st: dic
     s = _tile_size(st, per_tile or max(k / 6.0, 8.0), scale)
     p = p.withColumn("_ty", _tile(F.col("_py"), s)).withColumn("_tx", _tile(F.col("_px"), s))
     q = queries.select(*by, lat, lon).filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()).distinct()
-    q = _xy(q, lat, lon, scale, "_q")
+    q = _query_xy(q, lat, lon, scale)
     q = q.withColumn("_ty", _tile(F.col("_qy"), s)).withColumn("_tx", _tile(F.col("_qx"), s)).checkpoint()
     q = _with_distance_bound(q, p, by, k, st, s)
     full = F.col("_dmax2") == float("inf")
@@ -135,7 +141,7 @@ def knn_mean(queries: DataFrame, points: DataFrame, k: int, *, pid: str, value:
     Points are first grouped per exact location (count, value sum and the pid-ordered values),
     candidates are (query, location) pairs, and locations are taken whole in distance order;
     only the locations at the distance where the k-th point falls are opened up, and their
-    values taken in pid order. Returns ``by``, lat, lon, ``neighbours``, ``value_sum``, ``value_mean``.
+    values taken in pid order. The candidates are joined once and reduced to a row per query. Returns ``by``, lat, lon, ``neighbours``, ``value_sum``, ``value_mean``.
     """
     by = list(by or [])
     if not by:
@@ -156,21 +162,27 @@ def knn_mean(queries: DataFrame, points: DataFrame, k: int, *, pid: str, value:
     if not st["n"]:
         return queries.select(*key).limit(0).withColumn("neighbours", F.lit(0).cast("long")).withColumn(
             "value_sum", F.lit(None).cast("double")).withColumn("value_mean", F.lit(None).cast("double"))
-    cand = _candidates(queries, g, by, k, st, lat, lon, scale, per_tile).select(*key, "_d2", "_w", "_sv", "_rows")
-    lv = cand.groupBy(*key, "_d2").agg(F.sum("_w").alias("_lw"), F.sum("_sv").alias("_lsv"))
-    before = Window.partitionBy(*key).orderBy("_d2").rowsBetween(Window.unboundedPreceding, -1)
-    lv = lv.withColumn("_before", F.coalesce(F.sum("_lw").over(before), F.lit(0)))
-    whole = lv.filter(F.col("_before") + F.col("_lw") <= k).groupBy(*key).agg(
-        F.sum("_lw").alias("_n_whole"), F.sum("_lsv").alias("_s_whole"))
-    edge = lv.filter((F.col("_before") < k) & (F.col("_before") + F.col("_lw") > k)).select(
-        *key, "_d2", (F.lit(k) - F.col("_before")).alias("_need"))
-    opened = (cand.join(edge, key + ["_d2"]).select(*key, "_need", F.explode("_rows").alias("_r"))
+    cand = _candidates(queries, g.drop("_rows"), by, k, st, lat, lon, scale, per_tile).select(
+        *key, "_d2", "_w", "_sv", "_py", "_px")
+    near = Window.partitionBy(*key).orderBy("_d2")
+    upto = F.sum("_w").over(near.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    level = F.sum("_w").over(near.rangeBetween(Window.currentRow, Window.currentRow))
+    cand = cand.withColumn("_upto", upto).withColumn("_before", F.col("_upto") - level).filter(F.col("_before") < k)
+    whole = F.col("_upto") <= k
+    per = cand.groupBy(*key).agg(
+        F.coalesce(F.sum(F.when(whole, F.col("_w"))), F.lit(0)).alias("_n_whole"),
+        F.coalesce(F.sum(F.when(whole, F.col("_sv"))), F.lit(0.0)).alias("_s_whole"),
+        F.max(F.when(~whole, F.lit(k) - F.col("_before"))).alias("_need"),
+        F.collect_list(F.when(~whole, F.struct("_py", "_px"))).alias("_edge")).checkpoint()
+    opened = (per.select(*key, "_need", F.explode("_edge").alias("_e")).select(*key, "_need", "_e.*")
+              .join(g.select(*by, "_py", "_px", "_rows"), by + ["_py", "_px"])
+              .select(*key, "_need", F.explode("_rows").alias("_r"))
               .withColumn("_i", F.row_number().over(Window.partitionBy(*key).orderBy(F.col("_r.pid"))))
               .filter(F.col("_i") <= F.col("_need"))
               .groupBy(*key).agg(F.count(F.lit(1)).alias("_n_edge"), F.sum("_r.v").alias("_s_edge")))
-    out = (cand.select(*key).distinct().join(whole, key, "left").join(opened, key, "left")
-           .withColumn("neighbours", F.coalesce("_n_whole", F.lit(0)) + F.coalesce("_n_edge", F.lit(0)))
-           .withColumn("value_sum", F.coalesce("_s_whole", F.lit(0.0)) + F.coalesce("_s_edge", F.lit(0.0))))
+    out = (per.join(opened, key, "left")
+           .withColumn("neighbours", F.col("_n_whole") + F.coalesce("_n_edge", F.lit(0)))
+           .withColumn("value_sum", F.col("_s_whole") + F.coalesce("_s_edge", F.lit(0.0))))
     return out.select(*key, F.col("neighbours").cast("long"), "value_sum",
                       (F.col("value_sum") / F.col("neighbours")).alias("value_mean"))
 

@@ -15,9 +15,10 @@ from credere.functions.columns import flat_km, haversine_km, hash_rank_key, logi
 from credere.operators import metrics as M
 from credere.operators.sampling import smallest_by_hash
 from credere.operators.spatial import closer_than, knn_join, knn_mean, radius_counts
-from credere.plans.balances import merge_balances, transitions
+from credere.plans.balances import DELINQUENCY_TRANSITIONS_SQL, merge_balances, transitions
 from credere.plans.common import CASES_CTE_SQL, cases, md5_key_sql, table
 from credere.plans.grids import DEFAULT_INCOME, centroids
+from credere.session import checkpoint_root
 from credere.sources.tables import upsert_partitions, write_partitions, write_snapshot
 
 LATTICE = 10000.0
@@ -296,7 +297,9 @@ def score_grids(train: DataFrame, cents: DataFrame, k: int, first: str, last: st
     ``train`` holds run, pid, lat, lon, grid_id and ``value``.
     """
     pts = train.select("run", F.col(pid).alias("nid"), "lat", "lon", F.col(value).cast("double").alias("nv"))
-    cg = cents.select("grid_id", F.col("lat").alias("clat"), F.col("lon").alias("clon"))
+    # written once: a mean computed again can differ in its last bit, and scores are joined back by location
+    checkpoint_root(cents.sparkSession)
+    cg = cents.select("grid_id", F.col("lat").alias("clat"), F.col("lon").alias("clon")).checkpoint()
     # every centroid grid once per run month: an explode over the (parameter-bounded) month list
     grid_runs = cg.withColumn("run", F.explode(_month_runs(first, last)))
     have = train.select("run", "grid_id").distinct()
@@ -402,7 +405,9 @@ miss AS (SELECT m.run, c.grid_id, c.lat, c.lon FROM m CROSS JOIN cent c
          WHERE NOT EXISTS (SELECT 1 FROM have h WHERE h.run = m.run AND h.grid_id = c.grid_id)),
 qs AS (SELECT DISTINCT run, lat, lon FROM (SELECT run, lat, lon FROM bal UNION ALL SELECT run, lat, lon FROM miss)),
 nn AS (SELECT q.run, q.lat, q.lon, p.{value} AS v,
-              row_number() OVER (PARTITION BY q.run, q.lat, q.lon ORDER BY {_lat_sql('q', 'p')}, p.pk) AS rn
+              row_number() OVER (PARTITION BY q.run, q.lat, q.lon ORDER BY
+                pow(round(q.lat * 10000, 8) - round(p.lat * 10000), 2)
+                + pow(round(q.lon * 10000, 8) - round(p.lon * 10000), 2), p.pk) AS rn
        FROM qs q JOIN bal p ON q.run = p.run),
 ps AS (SELECT run, lat, lon, avg(v) AS score FROM nn WHERE rn <= {k} GROUP BY run, lat, lon),
 tr AS (SELECT b.run, b.grid_id, avg(ps.score) AS score, count(*) AS n FROM bal b JOIN ps USING (run, lat, lon)
@@ -421,6 +426,17 @@ bb AS (SELECT run, least(300000, sum(y)) AS b FROM t GROUP BY run),
 bal AS (SELECT r.* FROM (SELECT t.*, row_number() OVER (PARTITION BY run, y ORDER BY h, case_id) AS rn FROM t) r
         JOIN bb USING (run) WHERE rn <= bb.b)""", 376, "y", "training_points")
 
+ROLLING_BEHAVIOUR_SCORES_SQL = _grid_score_sql(f"""WITH {_GEO_CTE_SQL},
+m AS (SELECT CAST(unnest(generate_series(DATE '2019-04-01', DATE '2019-12-01', INTERVAL 1 MONTH)) AS DATE) AS run),
+b AS ({DELINQUENCY_TRANSITIONS_SQL}),
+t AS (SELECT m.run, (b.case_id, b.balance_date) AS pk, g.lat, g.lon, g.grid_id, b.default_flag_change AS y,
+             {md5_key_sql("'r:' || b.case_id || ':' || strftime(b.balance_date, '%Y-%m-%d')")} AS h
+      FROM b JOIN g USING (case_id)
+      JOIN m ON b.balance_date >= m.run - INTERVAL 14 MONTH AND b.balance_date < m.run - INTERVAL 1 MONTH),
+bb AS (SELECT run, least(400000, sum(y)) AS b FROM t GROUP BY run),
+bal AS (SELECT r.* FROM (SELECT t.*, row_number() OVER (PARTITION BY run, y ORDER BY h, pk) AS rn FROM t) r
+        JOIN bb USING (run) WHERE rn <= bb.b)""", 350, "y", "training_rows")
+
 INCOME_GRID_MONTH_SQL = _grid_score_sql(f"""WITH {_GEO_CTE_SQL},
 p99 AS (SELECT quantile_cont(income, 0.99) AS v FROM cases WHERE income IS NOT NULL),
 m AS (SELECT DATE '2019-12-01' AS run),

@@ -88,6 +88,16 @@ def test_grid_scores_match_brute_force(spark, sf_mid, fn, sql, key):
     assert_same(fn(spark, sf_mid), sql, sf_mid, key)
 
 
+@pytest.mark.parametrize("fn,sql,k", [
+    (sp.rolling_geo_scores, sp.ROLLING_GEO_SCORES_SQL, 376),
+    (sp.rolling_behaviour_scores, sp.ROLLING_BEHAVIOUR_SCORES_SQL, 350),
+    (sp.income_grid_month, sp.INCOME_GRID_MONTH_SQL, 201),
+], ids=["geo", "behaviour", "income"])
+def test_grid_scores_with_few_neighbours(spark, sf_mid, fn, sql, k):
+    """Seven neighbours of many training rows: the choice of neighbours, at exact centroids too, decides the score."""
+    assert_same(fn(spark, sf_mid, k=7), sql.replace(f"rn <= {k}", "rn <= 7"), sf_mid, ["grid_id", "month"])
+
+
 def test_k_tuning_shape(spark, sf_small):
     rows = sp.knn_k_tuning(spark, sf_small).collect()
     assert len(rows) == 10 and sum(r["best"] for r in rows) == 1
