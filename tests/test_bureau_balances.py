@@ -62,3 +62,28 @@ def test_two_digit_years(spark):
     df = spark.createDataFrame([("01-02-99",), ("31-02-19",), ("00-00-00",), ("NA",), ("",), (None,), ("15-08-68",)], "t string")
     got = [r[0] for r in df.select(parse_dmy2("t")).collect()]
     assert got == [datetime.date(1999, 2, 1), None, None, None, None, None, datetime.date(2068, 8, 15)]
+
+
+def test_missing_terms_are_filled_from_the_others(spark, sf_small):
+    """Made-up closed loans of 12,000 over 12 months at 12%, each lacking one term, beside the stored accounts."""
+    from pyspark.sql import functions as F
+
+    stored = spark.read.parquet(f"{sf_small}/bureau_accounts.parquet")
+    r, rate = 0.01, 12.0
+    instalment = 12000 * r * (1 + r) ** 12 / ((1 + r) ** 12 - 1)
+    flat = 1200 * (instalment * 12 - 12000) / (12000 * 12)
+    rows = [(-1, None, 12, rate), (-2, instalment, None, rate), (-3, instalment, 12, None), (-4, 999.0, 12, rate)]
+    made = spark.createDataFrame(rows, "account_id long, instalment double, tenure int, rate double").withColumns({
+        "loan_type": F.lit(1), "principal": F.lit(12000.0), "balance": F.lit(0.0), "opened": F.lit("01-01-18"),
+        "closed": F.lit("02-01-19")})
+    made = made.select(*[(F.col(c) if c in made.columns else F.lit(None)).cast(t).alias(c) for c, t in stored.dtypes])
+    out = bu.filled_terms(stored.unionByName(made)).cache()
+    got = {x["account_id"]: (x["instalment_filled"], x["tenure_filled"], x["rate_filled"])
+           for x in out.filter("account_id < 0").collect()}
+    assert got[-1] == pytest.approx((instalment, 12, rate))
+    assert got[-2] == pytest.approx((instalment, 12, rate))
+    assert got[-3] == pytest.approx((instalment, 12, flat))
+    assert got[-4] == (999.0, 12, rate)
+    assert out.count() == stored.count() + 4
+    lacking = out.filter("instalment is null and principal > 0 and tenure > 0")
+    assert lacking.count() and not lacking.filter("instalment_filled is null and rate_filled > 0").count()
