@@ -30,13 +30,13 @@ def tree_ready(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def fit_boosted(train: DataFrame, features: list[str], label: str, *, max_iter: int = 60, depth: int = 2,
                 step: float = 0.1, validation: str | None = None, seed: int = 7, weight: str | None = None,
-                max_bins: int = 128, subsample: float = 1.0) -> PipelineModel:
-    """Boosted trees on ``features``. With ``validation`` (a boolean column) rounds stop
+                max_bins: int = 128, subsample: float = 1.0, min_leaf: float = 0.0) -> PipelineModel:
+    """Boosted trees on ``features``; a leaf holds at least the share ``min_leaf`` of the rows. With ``validation`` (a boolean column) rounds stop
     once the validation loss stops improving (MLlib's validation-indicator early stop)."""
     asm = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="_features", labelCol=label, maxIter=max_iter, maxDepth=depth, stepSize=step,
                         seed=seed, maxBins=max_bins, subsamplingRate=subsample, cacheNodeIds=True,
-                        predictionCol="_pred")
+                        minWeightFractionPerNode=min_leaf, predictionCol="_pred")
     gbt.setProbabilityCol("_prob").setRawPredictionCol("_raw")
     if validation:
         gbt.setValidationIndicatorCol(validation)

@@ -28,6 +28,7 @@ from credere.session import scratch_path
 APP_FEATURES = ["risk_score", "bureau_score", "income", "debt", "instalment", "lat", "lon"]
 TEST_FROM = "2019-04-01"
 Y = "fstqpd30"
+MIN_LEAF = 0.05
 
 
 def _population(spark, data_dir) -> DataFrame:
@@ -56,44 +57,44 @@ def save_and_reload(model: PipelineModel, path: str | None, spark: SparkSession,
     return PipelineModel.load(path)
 
 
-def boosted_model(spark: SparkSession, data_dir: str, max_iter: int = 100) -> tuple[PipelineModel, DataFrame]:
-    train, _ = _split(_population(spark, data_dir))
-    model = ML.fit_boosted(_with_validation(train), APP_FEATURES, "y", max_iter=max_iter, validation="_valid")
-    return model, train
-
-
-def _fit_blend(spark, train, feats, name, model_path, validation="_valid", weight=None) -> ML.BoostedBlend:
+def _fit_blend(spark, train, feats, name, model_path, validation="_valid", weight=None, **kw) -> ML.BoostedBlend:
     """Fit boosted trees stacked on the incumbent score, save them with their feature list
     and reload them for scoring."""
-    m = ML.BoostedBlend.fit(train, feats, "y", "risk_score", validation=validation, weight=weight)
+    m = ML.BoostedBlend.fit(train, feats, "y", "risk_score", validation=validation, weight=weight, **kw)
     path = model_path or scratch_path(spark, name)
     m.save(path)
     return ML.BoostedBlend.load(path, feats, "risk_score")
 
 
+def boosted_model(spark: SparkSession, train: DataFrame, model_path: str | None = None) -> ML.BoostedBlend:
+    """The durables model of the fit, its learning curve and its importances: large leaves keep
+    single outliers of a small table from making splits."""
+    return _fit_blend(spark, _with_validation(train), APP_FEATURES, "boosted-fit", model_path, min_leaf=MIN_LEAF)
+
+
 def boosted_fit(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Boosted trees for fstqpd30 on application attributes, stacked on the incumbent score;
     out-of-time test cases scored by the saved and reloaded model."""
     train, test = _split(_population(spark, data_dir))
-    model = _fit_blend(spark, _with_validation(train), APP_FEATURES, "boosted-fit", model_path)
-    return model.transform(test).select("case_id", "score")
+    return boosted_model(spark, train, model_path).transform(test).select("case_id", "score")
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-entropy after each boosting round on the fit and validation rows."""
-    model, train = boosted_model(spark, data_dir)
-    t = _with_validation(train)
+    train, _ = _split(_population(spark, data_dir))
+    model, t = boosted_model(spark, train), _with_validation(train)
     rows = []
     for split, part in (("fit", t.filter(~F.col("_valid"))), ("validation", t.filter("_valid"))):
-        for r, loss in enumerate(ML.round_losses(model, part, APP_FEATURES, "y"), start=1):
+        for r, loss in enumerate(ML.round_losses(model.trees, part, APP_FEATURES, "y"), start=1):
             rows.append((r, split, float(loss)))
     return spark.createDataFrame(rows, "round int, split string, log_loss double")
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictors with positive importance, normalised to sum 1, most important first."""
-    model, _ = boosted_model(spark, data_dir)
-    imp = sorted([(n, v) for n, v in ML.importances(model, APP_FEATURES) if v > 0], key=lambda t: (-t[1], t[0]))
+    train, _ = _split(_population(spark, data_dir))
+    found = ML.importances(boosted_model(spark, train).trees, APP_FEATURES)
+    imp = sorted([(n, v) for n, v in found if v > 0], key=lambda t: (-t[1], t[0]))
     return spark.createDataFrame([(i + 1, n, v) for i, (n, v) in enumerate(imp)], "rank int, feature string, importance double")
 
 

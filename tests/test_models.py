@@ -65,4 +65,5 @@ def test_learning_curve_and_importances(spark, sf_mid):
     fit = sorted((r["round"], r["log_loss"]) for r in lc if r["split"] == "fit")
     assert fit[-1][1] < fit[0][1] and all(v > 0 for _, v in fit)
     imp = md.feature_importances(spark, sf_mid).collect()
+    assert imp[0]["feature"] == "risk_score"
     assert abs(sum(r["importance"] for r in imp) - 1) < 1e-9 and [r["rank"] for r in imp] == list(range(1, len(imp) + 1))
