@@ -7,6 +7,9 @@ Lines that meet are compared by a banded bit-parallel edit distance.
 
 A segment may be shared by very many lines, so those are compared with one of them first, and
 afterwards only members of different classes whose letter pairs allow so few edits.
+
+In a short line a few edits make another line, so short lines repeat only exactly. Blank lines separate
+paragraphs and stay.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from credere.llm.words import mixed
 from credere.sources import read_table
 
 EDITS = 2
-LEAST_LENGTH = 24  # shorter lines are headings and the like, and stay
+LEAST_LENGTH = 24  # shorter lines repeat only exactly
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -115,7 +118,7 @@ def parities(line: str) -> tuple[int, int]:
 
 
 class Lines:
-    """Every long enough line of some texts, with running sums from which any substring's hash follows."""
+    """Every line of some texts that is not blank, with running sums from which any substring's hash follows."""
 
     def __init__(self, texts: list[str], powers: np.ndarray, inverses: np.ndarray):
         self.text = "\n".join(texts)
@@ -126,11 +129,17 @@ class Lines:
         starts, ends = np.append(0, breaks + 1), np.append(breaks, len(codes))
         owner = np.repeat(np.arange(len(texts)), [t.count("\n") + 1 for t in texts])
         number = np.arange(len(starts)) - np.searchsorted(owner, owner)
-        long = ends - starts >= LEAST_LENGTH
-        self.starts, self.ends, self.owner, self.number = starts[long], ends[long], owner[long], number[long]
+        letters = np.concatenate([[0], np.cumsum(codes > 32)])
+        filled = letters[ends] > letters[starts]
+        self.starts, self.ends, self.owner, self.number = starts[filled], ends[filled], owner[filled], number[filled]
         content = (self.sums[self.ends] - self.sums[self.starts]) * inverses[self.starts]
         self.hashes = mixed(mixed(content) + (self.ends - self.starts).astype(np.uint64))
 
+    def distinct_long(self) -> np.ndarray:
+        """Places of the distinct lines that are long enough to be compared by edits."""
+        _, first = np.unique(self.hashes, return_index=True)
+        return first[(self.ends - self.starts)[first] >= LEAST_LENGTH]
+
 
 def each_lines(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, Lines]]:
     """The batches in pieces of at most 100 texts, with their lines."""
@@ -145,11 +154,11 @@ def each_lines(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame,
 
 
 def line_keys(texts: DataFrame) -> DataFrame:
-    """(text) -> (key, line): every line's keys; ``line`` is the hash of the line."""
+    """(text) -> (key, line): every long line's keys; ``line`` is the hash of the line."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, found in each_lines(batches):
-            _, first = np.unique(found.hashes, return_index=True)
+            first = found.distinct_long()
             owner, keys = segment_keys(found.starts[first], found.ends[first], found.sums, found.inverses)
             yield pd.DataFrame({"key": keys.view(np.int64), "line": found.hashes[first][owner].view(np.int64)})
 
@@ -162,7 +171,7 @@ def line_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, found in each_lines(batches):
-            _, first = np.unique(found.hashes, return_index=True)
+            first = found.distinct_long()
             first = first[in_filter(shared.value, found.hashes[first])]
             content = [found.text[s:e] for s, e in zip(found.starts[first], found.ends[first])]
             odd = np.array([parities(c) for c in content], np.int64).reshape(-1, 2)
@@ -258,5 +267,5 @@ def find_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents without repeated lines, columns unchanged; a document that had no other lines goes."""
     names = documents.columns
-    left = without_repeats(documents).filter((F.size("lines.repeated") == 0) | (F.length(F.trim("lines.text")) > 0))
+    left = without_repeats(documents).filter((F.size("lines.repeated") == 0) | F.col("lines.text").rlike(r"[^\x00-\x20]"))
     return left.withColumn("text", F.col("lines.text")).select(*names)
