@@ -243,16 +243,13 @@ def personal_spans(text: str | None, field: SkipChainField, least: float = 0.5)
     """
     certain = certain_spans(text or "")
     found = [(*s, True) for s in certain]
-    if certain:  # without a certain mention no link can carry a label
-        m = find_mentions(text, certain)
-        if (m.labels == NONE).any() and len(m.links):
-            linked = np.zeros(len(m.labels), bool)
-            linked[m.links.ravel()] = True
-            p = field.marginals(m)
-            for n in np.flatnonzero((m.labels == NONE) & linked):
-                best = int(p[n].argmax())
-                if best != NONE and p[n, best] >= least:
-                    found.append((KINDS[best], *m.spans[n], False))
+    m = find_mentions(text or "", certain)
+    if m and (m.labels == NONE).any():
+        p = field.marginals(m)
+        for n in np.flatnonzero(m.labels == NONE):
+            best = int(p[n].argmax())
+            if best != NONE and p[n, best] >= least:
+                found.append((KINDS[best], *m.spans[n], False))
     return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
