@@ -5,7 +5,8 @@ number or address often recurs in a document in a shape that no form accepts (a
 its plus sign, say). A conditional random field therefore labels every number-like or address-like
 mention of a document. Neighbouring mentions share potentials, and so do distant mentions with the
 same digits or the same name; loopy message passing carries labels along both kinds of link, so one
-certain mention settles its repetitions.
+certain mention settles its repetitions. Numbers that stand side by side are mentions of their own there,
+though the forms take them for one long number.
 
 The field learns from the corpus itself: mentions of a certain form carry that form's label, the
 others none. For half of them the evidence of the form is hidden while learning, so that context and
@@ -39,6 +40,8 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NUMBER = re.compile(r"(?<![0-9])[0-9](?:[\x20().-]{0,2}[0-9])++")
 DIGIT = re.compile(r"[0-9]")
+DIGITS = re.compile(r"[0-9]++")
+LONGEST_PHONE = 15
 
 CONTEXT_BUCKETS = 64
 LINK_PRIOR = 4.0  # log-odds of equal labels on linked mentions, before any are seen
@@ -78,7 +81,7 @@ def certain_spans(text: str) -> list[tuple[str, int, int]]:
                 found.append(("ip", *m.span()))
         for m in CARD.finditer(text):
             digits = m.group().replace(" ", "").replace("-", "")
-            if 16 <= len(digits) <= 19 and passes_luhn(digits):
+            if is_card(digits):
                 found.append(("card", *m.span()))
         if "+" in text:
             for m in PHONE.finditer(text):
@@ -87,9 +90,58 @@ def certain_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def is_card(digits: str) -> bool:
+    return 16 <= len(digits) <= 19 and passes_luhn(digits)
+
+
+def cut_run(groups: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Numbers of seven digits or more in neighbouring groups of digits that hold no card.
+
+    They are one number if a phone could be so long; otherwise a new one starts where the sizes of the groups
+    start again, or else as soon as there are seven digits.
+    """
+    sizes = [e - s for s, e in groups]
+    found, first, digits = [], 0, 0
+    each = len(sizes) if sum(sizes) <= LONGEST_PHONE else next(
+        (n for n in range(1, min(len(sizes), LONGEST_PHONE + 1)) if len(sizes) % n == 0
+         and 7 <= sum(sizes[:n]) <= LONGEST_PHONE and sizes[n:] == sizes[:-n]), None)
+    for n, size in enumerate(sizes):
+        digits += size
+        if digits >= 7 and each in (None, n + 1 - first):
+            found.append((groups[first][0], groups[n][1]))
+            first, digits = n + 1, 0
+    return found
+
+
+def side_by_side(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """The numbers in a run of digits and separators that is too long for a phone.
+
+    The run may be a card as a whole. Else cards in it, written in one piece or in groups of four, are found
+    by their check digit; any grouping would make too many chance hits.
+    """
+    groups = [m.span() for m in DIGITS.finditer(text, start, end)]
+    numbers = [text[s:e] for s, e in groups]
+    if is_card("".join(numbers)):
+        return [(start, end)]
+    found, rest, n = [], 0, 0
+    while n < len(groups):
+        last = n + 1
+        while last < len(groups) and last < n + 5 and len(numbers[last - 1]) == 4 >= len(numbers[last]) and not is_card("".join(numbers[n:last])):
+            last += 1
+        if is_card("".join(numbers[n:last])):
+            found += [*cut_run(groups[rest:n]), (groups[n][0], groups[last - 1][1])]
+            rest = n = last
+        else:
+            n += 1
+    return found + cut_run(groups[rest:])
+
+
 @dataclass
 class Mentions:
-    """One document's mentions in order: places, certain labels (NONE: no form fits), features, links."""
+    """One document's mentions in order: places, certain labels (NONE: no form fits), features, links.
+
+    The first features tell the form that fits; a card beside other numbers has its form there, but no certain label.
+    """
 
     spans: list[tuple[int, int]]
     labels: np.ndarray
@@ -109,7 +161,10 @@ def find_mentions(text: str, certain: list[tuple[str, int, int]]) -> Mentions |
             while i < len(taken) and taken[i][1] <= m.start():
                 i += 1
             overlaps = i < len(taken) and taken[i][0] < m.end()
-            if not overlaps and len(DIGIT.findall(m.group())) >= 7:
+            digits = 0 if overlaps else len(DIGIT.findall(m.group()))
+            if digits > LONGEST_PHONE:
+                last += side_by_side(text, *m.span())
+            elif digits >= 7:
                 last.append(m.span())
     spans.update({s: NONE for s in last})
     if not spans:
@@ -122,7 +177,7 @@ def find_mentions(text: str, certain: list[tuple[str, int, int]]) -> Mentions |
     for n, (s, e) in enumerate(order):
         mention = text[s:e]
         digits = "".join(DIGIT.findall(mention))
-        features[n, labels[n]] = 1.0
+        features[n, KINDS.index("card") if labels[n] == NONE and CARD.fullmatch(mention) and is_card(digits) else labels[n]] = 1.0
         shape = len(KINDS) + 1
         features[n, shape + min(len(digits) // 2, 9)] = 1.0
         features[n, shape + 10 + min(mention.count("."), 3)] = 1.0
@@ -179,8 +234,8 @@ def fit_pseudolikelihood(documents: list[Mentions], steps: int = 300, rate: floa
                          ridge: float = 1e-3) -> SkipChainField:
     """Weights that best predict each mention's label from its features and the labels linked to it."""
     sizes = np.array([len(m.labels) for m in documents])
-    y = np.concatenate([m.labels for m in documents])
     x = np.concatenate([m.features for m in documents])
+    y = x[:, :LABELS].argmax(1)
     n, offsets = len(y), np.cumsum(sizes) - sizes
     hidden = np.random.default_rng(7).random(n) < 0.5
     x[hidden, :LABELS] = 0.0
