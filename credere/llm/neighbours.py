@@ -3,8 +3,8 @@
 Every distinct vector is a node of a graph that links it to its nearest vectors found so far. A first
 graph comes from sorting the vectors along a few random directions and comparing those that fall close
 together. Then neighbours of a common node, likely to be near each other, are compared, and the graph
-keeps the best; a few such passes converge. A query walks the graph from its own place in it, always
-on from the nearest nodes seen. Nearness is the largest cosine.
+keeps the best, until a pass changes few links. A query walks the graph from its own place in it, always
+on from the nearest nodes seen, until it has followed the links of them all. Nearness is the largest cosine.
 """
 
 from __future__ import annotations
@@ -22,9 +22,8 @@ from credere.sources import read_table
 DEGREE = 24
 DIRECTIONS = 4
 BLOCK = 256
-PASSES = 7
+FEW = 0.001  # share of changed links at which the graph counts as settled
 BEAM = 320
-STEPS = 5
 
 
 def first_of(rows: DataFrame, n: int, by: list[str], *order: Column) -> DataFrame:
@@ -99,7 +98,7 @@ def whole_groups(batches: Iterator[pd.DataFrame], by: str) -> Iterator[pd.DataFr
 
 
 def descend(graph: DataFrame, units: DataFrame) -> DataFrame:
-    """One pass: compare the neighbours of every node with each other and keep each one's best."""
+    """One pass: compare the neighbours of every node with each other and keep each one's best; new links are ``fresh``."""
     worst = graph.groupBy("node").agg(F.min("score").alias("worst"), F.count("*").alias("n"))
     limits = units.select("node", "unit").join(worst, "node").withColumn(
         "worst", F.when(F.col("n") < DEGREE, -2.0).otherwise(F.col("worst")).cast("float")).drop("n")
@@ -121,13 +120,14 @@ def descend(graph: DataFrame, units: DataFrame) -> DataFrame:
             yield pd.DataFrame({name: np.concatenate([f[k] for f in found]) for k, name in enumerate(("node", "near", "score"))})
 
     better = rows.mapInPandas(compare, "node long, near long, score float")
-    return nearest_pairs(graph.unionByName(better).groupBy("node", "near").agg(F.max("score").alias("score")))
+    return nearest_pairs(graph.withColumn("fresh", F.lit(False)).unionByName(better.withColumn("fresh", F.lit(True)))
+                         .groupBy("node", "near").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh")))
 
 
 def neighbour_graph(units: DataFrame) -> DataFrame:
-    """(node, near, score): the approximate ``DEGREE`` nearest neighbours of every node."""
-    graph = saved(first_graph(units), "neighbour-graph")
-    for _ in range(PASSES):
+    """(node, near, score, fresh): the approximate ``DEGREE`` nearest neighbours of every node."""
+    graph = saved(first_graph(units).withColumn("fresh", F.lit(True)), "neighbour-graph")
+    while graph.filter("fresh").count() > FEW * graph.count():
         graph = saved(descend(graph, units), "neighbour-graph")
     return graph
 
@@ -149,7 +149,7 @@ def search_graph(queries: DataFrame, graph: DataFrame, units: DataFrame) -> Data
     seen = saved(target.select("query", F.col("query").alias("node"), F.lit(1.0).alias("score"), F.lit(False).alias("open"))
                  .unionByName(target.join(graph, F.col("query") == F.col("node")).select(
                      "query", F.col("near").alias("node"), F.col("score").cast("double"), F.lit(True).alias("open"))), "search")
-    for _ in range(STEPS):
+    while not seen.filter("open").isEmpty():
         fresh = (seen.filter("open").join(links, "node").select("query", F.col("near").alias("node")).distinct()
                  .join(seen.select("query", "node"), ["query", "node"], "left_anti")
                  .join(target, "query").join(units.select("node", "v"), "node")
