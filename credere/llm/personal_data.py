@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from credere.llm.common import bounded_sample
+from credere.llm.common import bounded_sample, saved
 from credere.llm.secret_scan import SPANS, count_kind, joined
 from credere.sources import read_table
 
@@ -264,8 +264,13 @@ def fit_pseudolikelihood(documents: list[Mentions], steps: int = 300, rate: floa
     return SkipChainField(w, chain, skip)
 
 
-def fit_field(documents: DataFrame, key: str = "doc_id", text: str = "text", max_rows: int = 40000) -> SkipChainField:
-    """Learn the field, in one task, from the mentions of about ``max_rows`` documents."""
+def fit_field(documents: DataFrame, key: str = "doc_id", text: str = "text", max_rows: int = 40000,
+              part_mentions: int = 50000) -> SkipChainField:
+    """Learn the field from the mentions of about ``max_rows`` documents.
+
+    The documents are dealt to as many parts as leave each about ``part_mentions`` mentions, however long the
+    texts are. Every part is fitted in its own task, and the weights are averaged.
+    """
     bodies = documents.select(F.col(key).alias("id"), F.col(text).alias("text")).filter(
         F.col("text").rlike("[0-9@]"))
     sample = bounded_sample(bodies, "id", max_rows, documents.count(), "mentions")
@@ -273,20 +278,24 @@ def fit_field(documents: DataFrame, key: str = "doc_id", text: str = "text", max
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [find_mentions(body, certain_spans(body)) for body in batch["text"]]
-            rows = [(0, m.labels.tolist(), m.features.astype(np.float32).tobytes(), m.links.ravel().tolist())
-                    for m in found if m]
-            yield pd.DataFrame(rows, columns=["part", "labels", "features", "links"])
+            rows = [(deal, m.labels.tolist(), m.features.astype(np.float32).tobytes(), m.links.ravel().tolist())
+                    for deal, m in zip(batch["deal"], found) if m]
+            yield pd.DataFrame(rows, columns=["deal", "labels", "features", "links"])
 
     def train(part: pd.DataFrame) -> pd.DataFrame:
         documents = [Mentions([], np.array(a, np.int64), np.frombuffer(f, np.float32).reshape(-1, WIDTH).astype(float),
                               np.array(b, np.int64).reshape(-1, 2))
                      for a, f, b in zip(part["labels"], part["features"], part["links"])]
         field = fit_pseudolikelihood(documents)
-        return pd.DataFrame({"w": [np.concatenate([field.unary, field.chain, field.skip[None]]).ravel().tolist()]})
-
-    mentions = sample.select("text").mapInPandas(pieces, "part int, labels array<int>, features binary, links array<int>")
-    fitted = mentions.groupBy("part").applyInPandas(train, "w array<double>").collect()
-    w = np.array(fitted[0]["w"]).reshape(-1, LABELS) if fitted else np.zeros((WIDTH + LABELS + 1, LABELS))
+        return pd.DataFrame({"n": [sum(map(len, part["labels"]))], "w": [np.concatenate([field.unary, field.chain, field.skip[None]]).ravel().tolist()]})
+
+    mentions = saved(sample.select(F.xxhash64("id", "text").alias("deal"), "text").mapInPandas(
+        pieces, "deal long, labels array<int>, features binary, links array<int>"), "mentions")
+    parts = (mentions.agg(F.sum(F.size("labels"))).first()[0] or 0) // part_mentions + 1
+    fitted = (mentions.withColumn("part", F.pmod("deal", F.lit(parts))).groupBy("part")
+              .applyInPandas(train, "n long, w array<double>").collect())
+    w = np.average([r["w"] for r in fitted], axis=0, weights=[r["n"] for r in fitted]) if fitted else np.zeros((WIDTH + LABELS + 1) * LABELS)
+    w = w.reshape(-1, LABELS)
     return SkipChainField(w[:WIDTH], w[WIDTH:-1], w[-1])
 
 
