@@ -12,18 +12,17 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from credere.llm.common import bit_filter, in_filter, saved
+from credere.llm.common import FILTER_BITS, in_filter, saved
 from credere.llm.words import FACTOR, gapped_hashes, mixed
 from credere.sources import read_table
 
 SHARDS = 4
-STRETCH = 1 << 20  # bytes of text handled at once
+STRETCH = 1 << 22  # bytes of text handled at once
 GATHERED = 2_000_000  # phrase occurrences summed up before they leave a task
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -93,6 +92,16 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]
             yield lang, find_words(b"".join(held), lang)
 
 
+def _marked(hashes: DataFrame) -> np.ndarray:
+    """The filter of :func:`in_filter`, gathered as at most a million numbers of 64 bits, whatever the table's size."""
+    place = F.shiftrightunsigned("hash", 64 - FILTER_BITS).cast("int").alias("place")
+    found = (hashes.select(place).groupBy(F.expr("place div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, place % 64))").alias("bits"))
+             .toPandas())
+    bits = np.zeros(1 << (FILTER_BITS - 6), "<i8")
+    bits[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return bits.view(np.uint8)
+
+
 def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
@@ -116,11 +125,15 @@ def _counted(texts: DataFrame, sizes: range, picked=None) -> DataFrame:
 
 def _word_hashes(words: DataFrame) -> DataFrame:
     """Signed hashes of words as :func:`find_words` gives them."""
-    @F.pandas_udf("long")
-    def hashed(lang: pd.Series, word: pd.Series) -> pd.Series:
-        return pd.Series([find_words(w.encode("utf-8"), name).hashes[0] for name, w in zip(lang, word)], dtype="uint64").astype("int64")
+    def hashed(batches):
+        for batch in batches:
+            spoken = defaultdict(list)
+            for lang, word in zip(batch.column("lang").to_pylist(), batch.column("phrase").to_pylist()):
+                spoken[lang].append(word)
+            for lang, found in spoken.items():
+                yield pa.RecordBatch.from_pydict({"hash": find_words("\n".join(found).encode("utf-8"), lang).hashes.view(np.int64)})
 
-    return words.select(hashed("lang", "phrase").alias("hash"))
+    return words.select("lang", "phrase").mapInArrow(hashed, "hash long")
 
 
 def _mined(texts: DataFrame, sizes: range, support: int, frequent: np.ndarray) -> DataFrame:
@@ -193,7 +206,7 @@ def mine_phrases(documents: DataFrame, support: int = 10, longest: int = 3, shar
     words = saved(_counted(texts, range(1, 2)), "words")
     frequent = words.filter(F.col("f") >= support)
     sizes = range(2, longest + 1)
-    candidates = bit_filter(_mined(texts, sizes, support, bit_filter(_word_hashes(frequent), "hash")), "hash")
+    candidates = _marked(_mined(texts, sizes, support, _marked(_word_hashes(frequent))))
     phrases = saved(_counted(texts, sizes, candidates).filter(F.col("f") >= support), "phrases")
     scored = _cut_scores(phrases.withColumnRenamed("f", "a"), frequent.unionByName(phrases))
     inner = phrases.filter("words > 2").withColumn("w", F.split("phrase", " "))
