@@ -22,8 +22,8 @@ from credere.llm.words import FACTOR, gapped_hashes, mixed
 from credere.sources import read_table
 
 SHARDS = 4
-STRETCH = 1 << 22  # bytes of text handled at once
-GATHERED = 2_000_000  # phrase occurrences summed up before they leave a task
+STRETCH = 1 << 20  # bytes of text handled at once
+GATHERED = 1_000_000  # phrase occurrences summed up before they leave a task
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 PIECE_ENDS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -62,8 +62,10 @@ def find_words(data: bytes, lang: str) -> Words:
     sizes = ends - starts
     begins = np.cumsum(sizes) - sizes
     powers = np.cumprod(np.full(int(sizes.max()), FACTOR, np.uint64))
-    letters = codes[inside].astype(np.uint64) + np.uint64(1)
-    hashes = np.add.reduceat(letters * powers[np.arange(len(letters)) - np.repeat(begins, sizes)], begins)
+    letters = codes[inside]
+    spread = powers[np.arange(len(letters), dtype=np.int32) - np.repeat(begins.astype(np.int32), sizes)]
+    spread *= letters.astype(np.uint64) + np.uint64(1)
+    hashes = np.add.reduceat(spread, begins)
     seed = np.frombuffer(lang.encode("utf-8").ljust(8, b"\0")[:8], np.uint64)[0]
     marks = np.flatnonzero(PIECE_ENDS[codes])
     joined = np.append(np.searchsorted(marks, starts[1:]) == np.searchsorted(marks, ends[:-1]), False)
