@@ -95,13 +95,21 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]
 
 
 def _marked(hashes: DataFrame) -> np.ndarray:
-    """The filter of :func:`in_filter`, gathered as at most a million numbers of 64 bits, whatever the table's size."""
+    """The filter of :func:`in_filter`: 8 MB, put together in 16 parts outside the driver, whatever the table's size."""
+    part = 1 << (FILTER_BITS - 10)  # 64-bit numbers
+
+    def packed(rows: pa.Table) -> pa.Table:
+        bits, at = np.zeros(part, "<i8"), rows.column("at").to_numpy()
+        bits[at % part] = rows.column("bits").to_numpy()
+        return pa.table({"part": pa.array([at[0] // part], pa.int64()), "bits": pa.array([bits.tobytes()], pa.binary())})
+
     place = F.shiftrightunsigned("hash", 64 - FILTER_BITS).cast("int").alias("place")
     found = (hashes.select(place).groupBy(F.expr("place div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, place % 64))").alias("bits"))
-             .toPandas())
-    bits = np.zeros(1 << (FILTER_BITS - 6), "<i8")
-    bits[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    return bits.view(np.uint8)
+             .groupBy(F.expr(f"at div {part}")).applyInArrow(packed, "part long, bits binary").collect())
+    bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    for row in found:
+        bits[row.part * part * 8:(row.part + 1) * part * 8] = np.frombuffer(row.bits, np.uint8)
+    return bits
 
 
 def _texts(documents: DataFrame) -> DataFrame:
