@@ -65,11 +65,15 @@ def _tile_size(st: dict, per_tile: float, scale: float | None) -> float:
     return s
 
 
+def _count(k: int | Column) -> Column:
+    return k if isinstance(k, Column) else F.lit(k)
+
+
 def _tile(c: Column, s: float) -> Column:
     return F.floor(c / F.lit(s)).cast("long")
 
 
-def knn_join(queries: DataFrame, points: DataFrame, k: int, *, pid: str, by: list[str] | None = None,
+def knn_join(queries: DataFrame, points: DataFrame, k: int | Column, *, pid: str, by: list[str] | None = None,
              lat: str = "lat", lon: str = "lon", scale: float | None = None, payload: list[str] | None = None,
              per_tile: float | None = None) -> DataFrame:
     """The k nearest points of every distinct query location, by Euclidean distance on
@@ -78,6 +82,8 @@ def knn_join(queries: DataFrame, points: DataFrame, k: int, *, pid: str, by: lis
     ``queries`` needs ``by`` + (lat, lon); ``points`` needs ``by`` + pid + (lat, lon) + payload.
     Returns ``by``, lat, lon (the query location), pid, payload, ``distance`` and ``rank``
     (1..k). Points are only matched within equal ``by`` values (e.g. one training set per month).
+    ``k`` can be an expression over the ``by`` columns, so that runs take different counts; ``per_tile``
+    is then required.
     """
     by = list(by or [])
     payload = list(payload or [])
@@ -106,7 +112,7 @@ def knn_join(queries: DataFrame, points: DataFrame, k: int, *, pid: str, by: lis
     return ranked.select(*by, lat, lon, pid, *payload, dist.alias("distance"), F.col("rank").cast("int"))
 
 
-def _candidates(queries: DataFrame, p: DataFrame, by: list[str], k: int, st: dict, lat: str, lon: str,
+def _candidates(queries: DataFrame, p: DataFrame, by: list[str], k: int | Column, st: dict, lat: str, lon: str,
                 scale: float | None, per_tile: float | None) -> DataFrame:
     """(query location, point) pairs that can be among the k nearest, with squared distance
     ``_d2``; points carry a weight ``_w`` (rows they stand for)."""
@@ -132,7 +138,7 @@ def _candidates(queries: DataFrame, p: DataFrame, by: list[str], k: int, st: dic
     return cand.withColumn("_d2", dy * dy + dx * dx).filter(F.col("_d2") <= F.col("_dmax2"))
 
 
-def knn_mean(queries: DataFrame, points: DataFrame, k: int, *, pid: str, value: str, by: list[str] | None = None,
+def knn_mean(queries: DataFrame, points: DataFrame, k: int | Column, *, pid: str, value: str, by: list[str] | None = None,
              lat: str = "lat", lon: str = "lon", scale: float | None = None,
              per_tile: float | None = None) -> DataFrame:
     """Mean of ``value`` over the k nearest points of every distinct query location, exactly as
@@ -172,7 +178,7 @@ def knn_mean(queries: DataFrame, points: DataFrame, k: int, *, pid: str, value:
     per = cand.groupBy(*key).agg(
         F.coalesce(F.sum(F.when(whole, F.col("_w"))), F.lit(0)).alias("_n_whole"),
         F.coalesce(F.sum(F.when(whole, F.col("_sv"))), F.lit(0.0)).alias("_s_whole"),
-        F.max(F.when(~whole, F.lit(k) - F.col("_before"))).alias("_need"),
+        F.max(F.when(~whole, _count(k) - F.col("_before"))).alias("_need"),
         F.collect_list(F.when(~whole, F.struct("_py", "_px"))).alias("_edge")).checkpoint()
     opened = (per.select(*key, "_need", F.explode("_edge").alias("_e")).select(*key, "_need", "_e.*")
               .join(g.select(*by, "_py", "_px", "_rows"), by + ["_py", "_px"])
@@ -195,7 +201,7 @@ def _empty_knn(queries, points, by, lat, lon, pid, payload):
     return q.withColumn("distance", F.lit(None).cast("double")).withColumn("rank", F.lit(None).cast("int"))
 
 
-def _with_distance_bound(q: DataFrame, p: DataFrame, by: list[str], k: int, st: dict, s: float) -> DataFrame:
+def _with_distance_bound(q: DataFrame, p: DataFrame, by: list[str], k: int | Column, st: dict, s: float) -> DataFrame:
     """Adds ``_dmax2``: an upper bound on each query location's squared k-th neighbour distance.
 
     Tiles are grouped at levels of side s, 3s, 9s, ... until one tile spans the data. At each

@@ -8,7 +8,7 @@ arbitrary doubles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credere.functions.columns import flat_km, haversine_km, hash_rank_key, logit, safe_div, sigmoid
@@ -270,10 +270,13 @@ def knn_k_tuning(spark: SparkSession, data_dir: str, ks: list[int] | None = None
     return g.select("k", "weighting", "gini", F.col("rows").alias("cases"), "bads", F.coalesce(isbest, F.lit(False)).alias("best"))
 
 
-def _balanced_training(t: DataFrame, y: str, salt_key, cap: int, by: list[str]) -> DataFrame:
-    """b = min(cap, positives) rows of each class per run, smallest hash first (``_key`` breaks ties)."""
+def balanced_training(t: DataFrame, y: str, salt_key: Column, cap: int | Column, by: list[str]) -> DataFrame:
+    """b = min(cap, positives) rows of each class per run, smallest hash first (``_key`` breaks ties).
+
+    ``cap`` can be an expression over the ``by`` columns."""
     t = t.withColumn("_h", salt_key)
-    pos = t.groupBy(*by).agg(F.least(F.lit(cap), F.sum(F.col(y).cast("long"))).alias("_b"))
+    pos = t.groupBy(*by).agg(F.sum(F.col(y).cast("long")).alias("_b"))
+    pos = pos.withColumn("_b", F.least(cap if isinstance(cap, Column) else F.lit(cap), F.col("_b")))
     t = t.join(pos, by)
     return smallest_by_hash(t, by + [y], "_h", "_key", F.col("_b")).drop("_b", "_size", "_h")
 
@@ -288,25 +291,26 @@ def _runs_for(lo_first: F.Column, lo_last: F.Column, ok, first: str, last: str)
     return F.filter(seq, lambda m: ok(m) & (m >= _date(first)) & (m <= _date(last)))
 
 
-def score_grids(train: DataFrame, cents: DataFrame, k: int, first: str, last: str, count_name: str,
-                pid: str = "case_id", value: str = "y") -> DataFrame:
+def score_grids(train: DataFrame, cents: DataFrame, k: int | Column, runs: Column, count_name: str,
+                pid: str = "case_id", value: str = "y", per_tile: float | None = None) -> DataFrame:
     """Point scores over each run's training set (mean ``value`` of the k nearest training rows,
     the row itself included), averaged per grid; a grid without training rows in a run is
-    scored at its centroid. One row per (grid with a centroid, run month).
+    scored at its centroid. One row per (grid with a centroid, run).
 
-    ``train`` holds run, pid, lat, lon, grid_id and ``value``.
+    ``train`` holds run, pid, lat, lon, grid_id and ``value``; ``runs`` is the array of all runs (months, or
+    names of scores), and ``k`` can be an expression over ``run``.
     """
     pts = train.select("run", F.col(pid).alias("nid"), "lat", "lon", F.col(value).cast("double").alias("nv"))
     # written once: a mean computed again can differ in its last bit, and scores are joined back by location
     checkpoint_root(cents.sparkSession)
     cg = cents.select("grid_id", F.col("lat").alias("clat"), F.col("lon").alias("clon")).checkpoint()
-    # every centroid grid once per run month: an explode over the (parameter-bounded) month list
-    grid_runs = cg.withColumn("run", F.explode(_month_runs(first, last)))
+    # every centroid grid once per run: an explode over the (parameter-bounded) list of runs
+    grid_runs = cg.withColumn("run", F.explode(runs))
     have = train.select("run", "grid_id").distinct()
     missing = grid_runs.join(have, ["run", "grid_id"], "left_anti")
     qlocs = train.select("run", "lat", "lon").unionByName(
         missing.select("run", F.col("clat").alias("lat"), F.col("clon").alias("lon")))
-    ps = knn_mean(qlocs, pts, k, pid="nid", value="nv", by=["run"], scale=LATTICE).select(
+    ps = knn_mean(qlocs, pts, k, pid="nid", value="nv", by=["run"], scale=LATTICE, per_tile=per_tile).select(
         "run", "lat", "lon", F.col("value_mean").alias("score"))
     trained = (train.join(ps, ["run", "lat", "lon"]).groupBy("run", "grid_id")
                .agg(F.avg("score").alias("score"), F.count(F.lit(1)).alias(count_name)))
@@ -329,17 +333,17 @@ def rolling_geo_scores(spark: SparkSession, data_dir: str, k: int = 376, cap: in
                      lambda m: (F.date_sub(m, 450) <= d) & (d < F.date_sub(m, 150)), first, last)
     t = g.select("case_id", "lat", "lon", "grid_id", F.col("fstqpd30").cast("int").alias("y"),
                  F.explode(runs).alias("run")).withColumn("_key", F.col("case_id"))
-    bal = _balanced_training(t, "y", hash_rank_key("s:", "case_id"), cap, ["run"])
-    out = score_grids(bal, centroids(c), k, first, last, "training_points")
+    bal = balanced_training(t, "y", hash_rank_key("s:", "case_id"), cap, ["run"])
+    out = score_grids(bal, centroids(c), k, _month_runs(first, last), "training_points")
     return out.select("grid_id", F.col("run").alias("month"), "score", "training_points")
 
 
 def behaviour_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merged balance rows with y = newly delinquent, located at their case's coordinates."""
+    """Merged balance rows with y = newly delinquent and no_payment, located at their case's coordinates."""
     tr = transitions(merge_balances(table(spark, data_dir, "balances")))
     loc = _geocoded(cases(spark, data_dir)).select("case_id", "lat", "lon", "grid_id")
     return tr.join(loc, "case_id").select("case_id", "balance_date", "lat", "lon", "grid_id",
-                                          F.col("default_flag_change").alias("y"))
+                                          F.col("default_flag_change").alias("y"), "no_payment")
 
 
 def rolling_behaviour_scores(spark: SparkSession, data_dir: str, k: int = 350, cap: int = 400000,
@@ -356,8 +360,8 @@ def rolling_behaviour_scores(spark: SparkSession, data_dir: str, k: int = 350, c
          .withColumn("row_key", key))
     salt = hash_rank_key("r:", F.concat(F.col("case_id").cast("string"), F.lit(":"),
                                          F.date_format("balance_date", "yyyy-MM-dd")))
-    bal = _balanced_training(t, "y", salt, cap, ["run"])
-    out = score_grids(bal, centroids(cases(spark, data_dir)), k, first, last, "training_rows", pid="row_key")
+    bal = balanced_training(t, "y", salt, cap, ["run"])
+    out = score_grids(bal, centroids(cases(spark, data_dir)), k, _month_runs(first, last), "training_rows", pid="row_key")
     return out.select("grid_id", F.col("run").alias("month"), "score", "training_rows")
 
 
@@ -377,8 +381,8 @@ def income_grid_month(spark: SparkSession, data_dir: str, month: str = "2019-12-
     m = _date(month)
     t = kept.filter((F.col("decision_date") >= F.date_sub(m, 181)) & (F.col("decision_date") < F.date_sub(m, 1)))
     t = t.select("case_id", "lat", "lon", "grid_id", "income", m.alias("run"))
-    out = score_grids(t, centroids(c), k, month, month, "training_points", value="income")
-    res = out.select("grid_id", F.col("run").alias("month"), F.bround("score", 0).alias("income"))
+    out = score_grids(t, centroids(c), k, _month_runs(month, month), "training_points", value="income")
+    res = out.select("grid_id", F.col("run").alias("month"), F.bround(F.round("score", 8), 0).alias("income"))  # eight decimals first: sums differ in their last bits
     if history_path:
         write_partitions(res.withColumn("score_month", F.col("month")), history_path, ["score_month"])
         if current_path:
@@ -391,14 +395,14 @@ def income_grid_month(spark: SparkSession, data_dir: str, month: str = "2019-12-
     return res
 
 
-_GEO_CTE_SQL = f"""{CASES_CTE_SQL}, g AS (SELECT * FROM cases WHERE lat IS NOT NULL AND lon IS NOT NULL),
+GEO_CTE_SQL = f"""{CASES_CTE_SQL}, g AS (SELECT * FROM cases WHERE lat IS NOT NULL AND lon IS NOT NULL),
 cent AS (SELECT grid_id, avg(lat) AS lat, avg(lon) AS lon FROM cases
          WHERE lat IS NOT NULL AND lon IS NOT NULL AND grid_id IS NOT NULL GROUP BY grid_id)"""
 
 
-def _grid_score_sql(train_cte: str, k: int, value: str, count_name: str, round_even: bool = False) -> str:
+def grid_score_sql(train_cte: str, k: int | str, value: str, count_name: str, round_even: bool = False, run_name: str = "month") -> str:
     """DuckDB cross-check: brute-force kNN mean of ``value`` per grid and run, centroid fallback."""
-    score = "round_even(coalesce(tr.score, ps.score), 0)" if round_even else "coalesce(tr.score, ps.score)"
+    score = "round_even(round(coalesce(tr.score, ps.score), 8), 0)" if round_even else "coalesce(tr.score, ps.score)"
     return f"""{train_cte},
 have AS (SELECT DISTINCT run, grid_id FROM bal),
 miss AS (SELECT m.run, c.grid_id, c.lat, c.lon FROM m CROSS JOIN cent c
@@ -412,12 +416,12 @@ nn AS (SELECT q.run, q.lat, q.lon, p.{value} AS v,
 ps AS (SELECT run, lat, lon, avg(v) AS score FROM nn WHERE rn <= {k} GROUP BY run, lat, lon),
 tr AS (SELECT b.run, b.grid_id, avg(ps.score) AS score, count(*) AS n FROM bal b JOIN ps USING (run, lat, lon)
        GROUP BY b.run, b.grid_id)
-SELECT c.grid_id, m.run AS month, {score} AS {'income' if round_even else 'score'}, coalesce(tr.n, 0) AS {count_name}
+SELECT c.grid_id, m.run AS {run_name}, {score} AS {'income' if round_even else 'score'}, coalesce(tr.n, 0) AS {count_name}
 FROM m CROSS JOIN cent c LEFT JOIN tr ON tr.run = m.run AND tr.grid_id = c.grid_id
 LEFT JOIN ps ON ps.run = m.run AND ps.lat = c.lat AND ps.lon = c.lon"""
 
 
-ROLLING_GEO_SCORES_SQL = _grid_score_sql(f"""WITH {_GEO_CTE_SQL},
+ROLLING_GEO_SCORES_SQL = grid_score_sql(f"""WITH {GEO_CTE_SQL},
 m AS (SELECT CAST(unnest(generate_series(DATE '2019-04-01', DATE '2019-12-01', INTERVAL 1 MONTH)) AS DATE) AS run),
 t AS (SELECT m.run, g.case_id AS pk, g.case_id, g.lat, g.lon, g.grid_id, g.fstqpd30 AS y,
              {md5_key_sql("'s:' || g.case_id")} AS h
@@ -426,7 +430,7 @@ bb AS (SELECT run, least(300000, sum(y)) AS b FROM t GROUP BY run),
 bal AS (SELECT r.* FROM (SELECT t.*, row_number() OVER (PARTITION BY run, y ORDER BY h, case_id) AS rn FROM t) r
         JOIN bb USING (run) WHERE rn <= bb.b)""", 376, "y", "training_points")
 
-ROLLING_BEHAVIOUR_SCORES_SQL = _grid_score_sql(f"""WITH {_GEO_CTE_SQL},
+ROLLING_BEHAVIOUR_SCORES_SQL = grid_score_sql(f"""WITH {GEO_CTE_SQL},
 m AS (SELECT CAST(unnest(generate_series(DATE '2019-04-01', DATE '2019-12-01', INTERVAL 1 MONTH)) AS DATE) AS run),
 b AS ({DELINQUENCY_TRANSITIONS_SQL}),
 t AS (SELECT m.run, (b.case_id, b.balance_date) AS pk, g.lat, g.lon, g.grid_id, b.default_flag_change AS y,
@@ -437,7 +441,7 @@ bb AS (SELECT run, least(400000, sum(y)) AS b FROM t GROUP BY run),
 bal AS (SELECT r.* FROM (SELECT t.*, row_number() OVER (PARTITION BY run, y ORDER BY h, pk) AS rn FROM t) r
         JOIN bb USING (run) WHERE rn <= bb.b)""", 350, "y", "training_rows")
 
-INCOME_GRID_MONTH_SQL = _grid_score_sql(f"""WITH {_GEO_CTE_SQL},
+INCOME_GRID_MONTH_SQL = grid_score_sql(f"""WITH {GEO_CTE_SQL},
 p99 AS (SELECT quantile_cont(income, 0.99) AS v FROM cases WHERE income IS NOT NULL),
 m AS (SELECT DATE '2019-12-01' AS run),
 bal AS (SELECT m.run, g.case_id AS pk, g.lat, g.lon, g.grid_id, g.income FROM g, m
@@ -449,7 +453,7 @@ bal AS (SELECT m.run, g.case_id AS pk, g.lat, g.lon, g.grid_id, g.income FROM g,
 def _gini_backtest_sql() -> str:
     from credere.plans.monitoring import _auc_sql
 
-    rows = f"""WITH {_GEO_CTE_SQL},
+    rows = f"""WITH {GEO_CTE_SQL},
 p AS (SELECT case_id, lat, lon, fstqpd30 AS y FROM g WHERE decision_date >= DATE '2018-01-01' AND decision_date < DATE '2018-07-01'),
 q AS (SELECT case_id, month, lat, lon, fstqpd30 AS y FROM g
       WHERE month >= DATE '2018-11-01' AND month <= DATE '2019-12-01' AND matured_120 = 1),
