@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from credere.functions.columns import safe_div
 from credere.operators.ordering import cumulative, ntile_from_position, positions
+from credere.operators.quantiles import exact_quantiles
 
 
 def score_counts(df: DataFrame, by: list[str], target: str, score: str) -> DataFrame:
@@ -147,8 +148,10 @@ def quantile_edges(df: DataFrame, col: str, n: int = 10, by: list[str] | None =
                    exact: bool = True) -> DataFrame:
     """Edges at the 0, 1/n, ..., 1 quantiles (linear interpolation), duplicates dropped."""
     by = by or []
-    probs = F.array(*[F.lit(i / n) for i in range(n + 1)])
-    q = F.percentile(F.col(col), probs) if exact else F.percentile_approx(F.col(col), probs, 10000)
+    probs = [i / n for i in range(n + 1)]
+    if exact:
+        return exact_quantiles(df, [col], probs, by).select(*by, F.array_distinct("quantiles").alias("edges"))
+    q = F.percentile_approx(F.col(col), F.array(*map(F.lit, probs)), 10000)
     return df.filter(F.col(col).isNotNull()).groupBy(*by).agg(F.array_distinct(q).alias("edges"))
 
 

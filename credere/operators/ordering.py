@@ -12,18 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from credere.session import written_once
+
 
 def cumulative(df: DataFrame, by: list[str], order: str, values: list[str], *, descending: bool = False,
-               tiebreak: list[str] | None = None, bucket_by: list[str] | None = None, buckets: int = 32,
+               tiebreak: list[str] | None = None, bucket_by: list[str] | None = None, buckets: int | None = None,
                prefix: str = "cum_") -> DataFrame:
     """Add ``<prefix><v>`` = running sum of each value over ``order`` within ``by`` (inclusive).
 
     Without ``tiebreak``, rows tied on ``order`` share one running sum that includes all of
     them (a range frame). ``bucket_by`` (a prefix of ``by``) names the groups whose
-    quantiles cut the ranges; by default ``by`` itself.
+    quantiles cut the ranges; by default ``by`` itself. There are as many ranges as shuffle partitions (32 at
+    least), so they grow with the cluster. The rows are written once to the checkpoint folder, since they are read
+    for the cuts, the sums and the totals.
     """
     by = list(by)
-    work = df
+    spark = df.sparkSession
+    buckets = buckets or max(32, min(2000, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    work = written_once(df)
     if not by:
         work = work.withColumn("_grp", F.lit(0))
         by = ["_grp"]
@@ -63,7 +69,7 @@ def cumulative(df: DataFrame, by: list[str], order: str, values: list[str], *, d
 
 
 def positions(df: DataFrame, by: list[str], score: str, key: str, descending: bool = True,
-              buckets: int = 32) -> DataFrame:
+              buckets: int | None = None) -> DataFrame:
     """Add ``_pos`` = 0-based position of each row within ``by`` ordered by (score, key asc).
 
     Rows with a null score must be removed first. Heavy ties on the score are split by

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from credere.functions.columns import safe_div
 from credere.operators import metrics as M
+from credere.operators.quantiles import exact_quantile
 from credere.plans.common import CASES_CTE_SQL, GRID_LATEST_CTE_SQL, TARGETS, table
 from credere.plans.common import cases as _all_cases
 from credere.operators.cases import modelling_population as _population, pick_per_key
+from credere.session import written_once
 from credere.sources.tables import write_partitions
 
 Y, S = "fstqpd30", "risk_score"
@@ -174,7 +176,7 @@ SELECT s AS threshold, precision, recall,
 def confusion_counts(spark: SparkSession, data_dir: str, q: float = 0.95) -> DataFrame:
     """Confusion counts when scores strictly above their q-quantile are predicted bad."""
     r = _scored(spark, data_dir)
-    cut = r.agg(F.percentile(S, F.lit(q))).scalar()
+    cut = exact_quantile(r, S, q).scalar()
     pred, y = F.col(S) > cut, F.col(Y) == 1
     counts = r.agg(F.count_if(pred & y).alias("tp"), F.count_if(pred & ~y).alias("fp"),
                    F.count_if(~pred & ~y).alias("tn"), F.count_if(~pred & y).alias("fn"))
@@ -336,8 +338,8 @@ def feature_power(spark: SparkSession, data_dir: str, features: list[str] | None
     long = (c.select("case_id", "product", F.col(Y).alias("y"), *[F.col(f).cast("double") for f in feats])
             .unpivot(["case_id", "product", "y"], feats, "feature", "value")
             .filter(F.col("value").isNotNull()))
-    by = ["product", "feature"]
-    binned = M.assign_quantile_bins(long, "value", M.quantile_edges(long, "value", 10, by), by)
+    by, long = ["product", "feature"], written_once(long)
+    binned = written_once(M.assign_quantile_bins(long, "value", M.quantile_edges(long, "value", 10, by), by))
     woe = M.woe_table(binned, "y", by)
     iv = woe.groupBy(*by).agg(
         F.sum(F.when(F.col("woe").isNotNull(), (F.col("good_share") - F.col("bad_share")) * F.col("woe"))).alias("iv"),
@@ -440,7 +442,7 @@ FROM cases"""
 def income_trim(spark: SparkSession, data_dir: str, q: float = 0.99) -> DataFrame:
     """Cases whose income lies strictly below the 99th percentile of income."""
     c = cases(spark, data_dir).filter(F.col("income").isNotNull())
-    p99 = c.agg(F.percentile("income", F.lit(q))).scalar()
+    p99 = exact_quantile(c, "income", q).scalar()
     return c.filter(F.col("income") < p99).select("case_id", "income", p99.alias("p99"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from credere.functions.columns import flat_km, haversine_km, hash_rank_key, logit, safe_div, sigmoid
 from credere.operators import metrics as M
+from credere.operators.quantiles import exact_quantile
 from credere.operators.sampling import smallest_by_hash
 from credere.operators.spatial import closer_than, knn_join, knn_mean, radius_counts
 from credere.plans.balances import DELINQUENCY_TRANSITIONS_SQL, merge_balances, transitions
@@ -193,7 +194,7 @@ SELECT case_id, CASE WHEN count(*) FILTER (WHERE d = 0) > 0 THEN avg(y) FILTER (
 
 
 def _income_p99(c: DataFrame):
-    return c.filter(F.col("income").isNotNull()).agg(F.percentile("income", F.lit(0.99))).scalar()
+    return exact_quantile(c, "income", 0.99).scalar()
 
 
 def knn_income(spark: SparkSession, data_dir: str, k: int = 201) -> DataFrame:

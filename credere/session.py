@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution (coalescing and skew-join
 # splitting), ANSI arithmetic (hence try_divide everywhere), wall-clock timestamps.
@@ -49,6 +49,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` worked out now and kept in the checkpoint folder, for a plan that reads it several times."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job's written tables."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
