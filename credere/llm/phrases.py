@@ -160,7 +160,9 @@ def _mined(texts: DataFrame, sizes: range, support: int, frequent: np.ndarray) -
 
         def summed():
             hashes, f = np.unique(np.concatenate(gathered), return_counts=True)
-            return pa.RecordBatch.from_pydict({"shard": np.full(len(f), shard, np.int32), "hash": hashes.view(np.int64), "f": f.astype(np.int32)})
+            # the shard takes the lowest bits of the hash, which the filter does not read
+            keys = hashes - hashes % np.uint64(SHARDS) + np.uint64(shard)
+            return pa.RecordBatch.from_pydict({"hash": keys.view(np.int64), "f": f.astype(np.int32)})
 
         for _, words in _stretches(batches):
             often = in_filter(frequent, words.hashes)
@@ -175,7 +177,8 @@ def _mined(texts: DataFrame, sizes: range, support: int, frequent: np.ndarray) -
         if size:
             yield summed()
 
-    return (texts.mapInArrow(mine, "shard int, hash long, f int").groupBy("shard", "hash").agg(F.sum("f").alias("f"))
+    # dealt out first: within a task few phrases repeat, so summing them there as well would only cost memory
+    return (texts.mapInArrow(mine, "hash long, f int").repartition("hash").groupBy("hash").agg(F.sum("f").alias("f"))
             .filter(F.col("f") >= local).select("hash"))
 
 
