@@ -11,6 +11,8 @@ can hold its answer, found from per-tile counts:
 * For each query tile the smallest ring of tiles holding at least k points bounds the k-th
   distance; only tiles within that bound are joined, then ``row_number() <= k`` (which
   Spark limits map-side before the shuffle).
+* Tiles that hold far more points than others (a town in open country) are split, as often as
+  needed, and queries there join the small tiles.
 
 With ``scale`` set, points lie on a 1/scale-degree lattice and are held as integers, so equal
 distances tie exactly. Query locations between lattice points keep their own coordinates.
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from credere.session import checkpoint_root
 
-_BIG_RING = 1 << 20
+FULL = 16  # a tile with so many times the intended points is split
 
 
 def _xy(df: DataFrame, lat: str, lon: str, scale: float | None, prefix: str) -> DataFrame:
@@ -116,28 +118,74 @@ def _candidates(queries: DataFrame, p: DataFrame, by: list[str], k: int | Column
                 scale: float | None, per_tile: float | None) -> DataFrame:
     """(query location, point) pairs that can be among the k nearest, with squared distance
     ``_d2``; points carry a weight ``_w`` (rows they stand for)."""
-    s = _tile_size(st, per_tile or max(k / 6.0, 8.0), scale)
-    p = p.withColumn("_ty", _tile(F.col("_py"), s)).withColumn("_tx", _tile(F.col("_px"), s))
+    per_tile = per_tile or max(k / 6.0, 8.0)
+    s = _tile_size(st, per_tile, scale)
+    p = p.withColumn("_ty", _tile(F.col("_py"), s)).withColumn("_tx", _tile(F.col("_px"), s)).withColumn("_level", F.lit(0))
     q = queries.select(*by, lat, lon).filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()).distinct()
     q = _query_xy(q, lat, lon, scale)
     q = q.withColumn("_ty", _tile(F.col("_qy"), s)).withColumn("_tx", _tile(F.col("_qx"), s)).checkpoint()
-    q = _with_distance_bound(q, p, by, k, st, s)
-    full = F.col("_dmax2") == float("inf")
+    full, sizes = _split_full_tiles(p, by, s, per_tile, scale)
+    q = _with_distance_bound(q, p, by, k, st, [*reversed(sizes), s], lat, lon)
+    dm = F.sqrt("_dmax2")
+    q = q.withColumn("_level", F.lit(0))
+    if sizes:
+        # a circle around a query next to a full tile reaches one tile further, if it is no wider than a tile
+        around = _surroundings(full, by, 1).withColumn("_split", F.lit(True))
+        level = F.lit(0)
+        for i, size in enumerate(sizes, start=1):
+            level = F.when(F.col("_split") & (dm <= 3 * size) & (dm <= s), i).otherwise(level)
+        q = q.join(around, by + ["_ty", "_tx"], "left").withColumn("_level", level).drop("_split")
+        small = F.array(*[F.struct(F.lit(i).alias("_level"), _tile(F.col("_py"), size).alias("_ty"), _tile(F.col("_px"), size).alias("_tx"))
+                          for i, size in enumerate(sizes, start=1)])
+        split = p.join(_surroundings(full, by, 2), by + ["_ty", "_tx"], "left_semi").withColumn("_t", F.explode(small))
+        p = p.unionByName(split.select(*[c for c in p.columns if c not in ("_ty", "_tx", "_level")], "_t.*"))
+    side = F.element_at(F.array(*[F.lit(float(x)) for x in [s, *sizes]]), F.col("_level") + 1)
+    whole = F.col("_dmax2") == float("inf")
     ty0, ty1 = _tile(F.lit(st["y0"]), s), _tile(F.lit(st["y1"]), s)
     tx0, tx1 = _tile(F.lit(st["x0"]), s), _tile(F.lit(st["x1"]), s)
-    dm = F.sqrt("_dmax2")
-    q = (q.withColumn("_cy", F.explode(F.sequence(F.when(full, ty0).otherwise(F.greatest(ty0, _tile(F.col("_qy") - dm, s))),
-                                                  F.when(full, ty1).otherwise(F.least(ty1, _tile(F.col("_qy") + dm, s))))))
-         .withColumn("_cx", F.explode(F.sequence(F.when(full, tx0).otherwise(F.greatest(tx0, _tile(F.col("_qx") - dm, s))),
-                                                 F.when(full, tx1).otherwise(F.least(tx1, _tile(F.col("_qx") + dm, s)))))))
-    ny = F.greatest(F.lit(0.0), F.col("_cy") * s - F.col("_qy"), F.col("_qy") - (F.col("_cy") + 1) * s)
-    nx = F.greatest(F.lit(0.0), F.col("_cx") * s - F.col("_qx"), F.col("_qx") - (F.col("_cx") + 1) * s)
+
+    def reached(at: str, low: Column, high: Column) -> Column:
+        first, last = (F.floor((F.col(at) + d) / side).cast("long") for d in (-dm, dm))
+        coarse = F.col("_level") == 0  # tiles outside the data hold nothing
+        return F.sequence(F.when(whole, low).when(coarse, F.greatest(low, F.least(first, high))).otherwise(first),
+                          F.when(whole, high).when(coarse, F.least(high, F.greatest(last, low))).otherwise(last))
+
+    q = q.withColumn("_cy", F.explode(reached("_qy", ty0, ty1))).withColumn("_cx", F.explode(reached("_qx", tx0, tx1)))
+    ny = F.greatest(F.lit(0.0), F.col("_cy") * side - F.col("_qy"), F.col("_qy") - (F.col("_cy") + 1) * side)
+    nx = F.greatest(F.lit(0.0), F.col("_cx") * side - F.col("_qx"), F.col("_qx") - (F.col("_cx") + 1) * side)
     q = q.filter(ny * ny + nx * nx <= F.col("_dmax2")).drop("_ty", "_tx")
-    cand = q.join(p.withColumnRenamed("_ty", "_cy").withColumnRenamed("_tx", "_cx"), by + ["_cy", "_cx"])
+    cand = q.join(p.withColumnRenamed("_ty", "_cy").withColumnRenamed("_tx", "_cx"), by + ["_level", "_cy", "_cx"]).drop("_level")
     dy, dx = F.col("_qy") - F.col("_py"), F.col("_qx") - F.col("_px")
     return cand.withColumn("_d2", dy * dy + dx * dx).filter(F.col("_d2") <= F.col("_dmax2"))
 
 
+def _split_full_tiles(p: DataFrame, by: list[str], s: float, per_tile: float, scale: float | None) -> tuple[DataFrame, list[float]]:
+    """Tiles with more than FULL times ``per_tile`` points, and the smaller sides that bring them near it, largest first.
+
+    Where points spread evenly there are none, and this costs one count.
+    """
+    counts = p.groupBy(*by, "_ty", "_tx").agg(F.sum("_w").alias("_n"))
+    full, sizes, size = counts.filter(F.col("_n") > FULL * per_tile).select(*by, "_ty", "_tx"), [], s
+    if full.isEmpty():
+        return full, sizes
+    full = full.checkpoint()
+    inside = p.join(full, by + ["_ty", "_tx"], "left_semi").select(*by, "_py", "_px", "_w").checkpoint()
+    while size > (1 if scale else 1e-9):
+        size = float(max(1, math.ceil(size / 3))) if scale else size / 3
+        sizes.append(size)
+        fullest = inside.groupBy(*by, _tile(F.col("_py"), size), _tile(F.col("_px"), size)).agg(F.sum("_w").alias("_n")).agg(F.max("_n")).first()[0]
+        if fullest <= 2 * per_tile:
+            break
+    return full, sizes
+
+
+def _surroundings(tiles: DataFrame, by: list[str], reach: int) -> DataFrame:
+    """The tiles and all within ``reach`` tiles of them."""
+    steps = F.sequence(F.lit(-reach), F.lit(reach))
+    return (tiles.withColumn("_y", F.explode(steps)).withColumn("_x", F.explode(steps))
+            .select(*by, (F.col("_ty") + F.col("_y")).alias("_ty"), (F.col("_tx") + F.col("_x")).alias("_tx")).distinct())
+
+
 def knn_mean(queries: DataFrame, points: DataFrame, k: int | Column, *, pid: str, value: str, by: list[str] | None = None,
              lat: str = "lat", lon: str = "lon", scale: float | None = None,
              per_tile: float | None = None) -> DataFrame:
@@ -201,41 +249,44 @@ def _empty_knn(queries, points, by, lat, lon, pid, payload):
     return q.withColumn("distance", F.lit(None).cast("double")).withColumn("rank", F.lit(None).cast("int"))
 
 
-def _with_distance_bound(q: DataFrame, p: DataFrame, by: list[str], k: int | Column, st: dict, s: float) -> DataFrame:
+def _with_distance_bound(q: DataFrame, p: DataFrame, by: list[str], k: int | Column, st: dict, levels: list[float], lat: str, lon: str) -> DataFrame:
     """Adds ``_dmax2``: an upper bound on each query location's squared k-th neighbour distance.
 
-    Tiles are grouped at levels of side s, 3s, 9s, ... until one tile spans the data. At each
+    Tiles are grouped at the given sides and then 3, 9, ... times the last, until one tile spans the data. At each
     level the 5 x 5 block around the query's tile is searched for the smallest ring holding
     at least k points; every point of that block lies within the block's farthest corner,
     so that corner distance bounds the k-th distance. The tightest level wins; infinity
-    (take the whole run) when no level holds k points. One lazy plan, no driver loop.
+    (take the whole run) when no level holds k points. All levels go through the same joins.
     """
     span = max(st["y1"] - st["y0"], st["x1"] - st["x0"], 1)
-    levels = [s]
+    levels = list(levels)
     while levels[-1] < span:
         levels.append(levels[-1] * 3)
+
+    def tiles(y: str, x: str) -> Column:
+        return F.explode(F.array(*[F.struct(F.lit(float(side)).alias("_side"), _tile(F.col(y), side).alias("_by"), _tile(F.col(x), side).alias("_bx"))
+                                   for side in levels]))
+
+    tile = by + ["_side", "_by", "_bx"]
+    counts = p.select(*by, "_w", tiles("_py", "_px").alias("_t")).select(*by, "_w", "_t.*").groupBy(*tile).agg(F.sum("_w").alias("_n"))
+    located = q.select(*by, lat, lon, "_qy", "_qx", tiles("_qy", "_qx").alias("_t")).select(*by, lat, lon, "_qy", "_qx", "_t.*")
     off = F.sequence(F.lit(-2), F.lit(2))
-    bound = None
-    for li, sl in enumerate(levels):
-        lt = p.select(*by, "_w", _tile(F.col("_py"), sl).alias("_by"), _tile(F.col("_px"), sl).alias("_bx"))
-        counts = lt.groupBy(*by, "_by", "_bx").agg(F.sum("_w").alias("_n"))
-        qt = q.select(*by, _tile(F.col("_qy"), sl).alias("_ly"), _tile(F.col("_qx"), sl).alias("_lx")).distinct()
-        blk = (qt.withColumn("_dy", F.explode(off)).withColumn("_dx", F.explode(off))
-               .withColumn("_by", F.col("_ly") + F.col("_dy")).withColumn("_bx", F.col("_lx") + F.col("_dx")))
-        blk = blk.join(counts, by + ["_by", "_bx"]).withColumn("_r", F.greatest(F.abs("_dy"), F.abs("_dx")))
-        per = blk.groupBy(*by, "_ly", "_lx").agg(
-            *[F.sum(F.when(F.col("_r") <= r, F.col("_n")).otherwise(0)).alias(f"_c{r}") for r in range(3)])
-        ring = F.when(F.col("_c0") >= k, 0).when(F.col("_c1") >= k, 1).when(F.col("_c2") >= k, 2)
-        hits = per.select(*by, "_ly", "_lx", ring.alias(f"_ring{li}")).filter(F.col(f"_ring{li}").isNotNull())
-        q = q.withColumn("_ly", _tile(F.col("_qy"), sl)).withColumn("_lx", _tile(F.col("_qx"), sl))
-        q = q.join(hits, by + ["_ly", "_lx"], "left")
-        r = F.col(f"_ring{li}")
-        fy = F.greatest(F.col("_qy") - (F.col("_ly") - r) * sl, (F.col("_ly") + r + 1) * sl - F.col("_qy"))
-        fx = F.greatest(F.col("_qx") - (F.col("_lx") - r) * sl, (F.col("_lx") + r + 1) * sl - F.col("_qx"))
-        q = q.withColumn(f"_b{li}", (fy * fy + fx * fx).cast("double")).drop("_ly", "_lx", f"_ring{li}")
-        bound = F.col(f"_b{li}") if bound is None else F.least(bound, F.col(f"_b{li}"))
-    q = q.withColumn("_dmax2", F.coalesce(bound, F.lit(float("inf"))))
-    return q.drop(*[f"_b{i}" for i in range(len(levels))])
+    near = (located.select(*tile).distinct().withColumnRenamed("_by", "_ly").withColumnRenamed("_bx", "_lx")
+            .withColumn("_dy", F.explode(off)).withColumn("_dx", F.explode(off))
+            .withColumn("_by", F.col("_ly") + F.col("_dy")).withColumn("_bx", F.col("_lx") + F.col("_dx")).join(counts, tile)
+            .withColumn("_r", F.greatest(F.abs("_dy"), F.abs("_dx"))))
+    held = near.groupBy(*by, "_side", F.col("_ly").alias("_by"), F.col("_lx").alias("_bx")).agg(
+        *[F.sum(F.when(F.col("_r") <= r, F.col("_n")).otherwise(0)).alias(f"_c{r}") for r in range(3)])
+    ring = F.when(F.col("_c0") >= k, 0).when(F.col("_c1") >= k, 1).when(F.col("_c2") >= k, 2)
+    hits = held.select(*tile, ring.alias("_ring")).filter("_ring is not null")
+
+    def farthest(at: str, tile: str) -> Column:
+        r, side = F.col("_ring"), F.col("_side")
+        return F.greatest(F.col(at) - (F.col(tile) - r) * side, (F.col(tile) + r + 1) * side - F.col(at))
+
+    fy, fx = farthest("_qy", "_by"), farthest("_qx", "_bx")
+    bounds = located.join(hits, tile).groupBy(*by, lat, lon).agg(F.min(fy * fy + fx * fx).alias("_dmax2"))
+    return q.join(bounds, by + [lat, lon], "left").withColumn("_dmax2", F.coalesce("_dmax2", F.lit(float("inf"))))
 
 
 def radius_counts(queries: DataFrame, points: DataFrame, radii: list[float], *, lat: str = "lat", lon: str = "lon",

@@ -124,3 +124,29 @@ def test_knn_mean_equals_brute_force(spark):
             ds = sorted(((qy - round(p[1] * 10000)) ** 2 + (qx - round(p[2] * 10000)) ** 2, p[0], p[3]) for p in pts)[:k]
             n, m = got[q]
             assert n == len(ds) and m == pytest.approx(sum(d[2] for d in ds) / len(ds)), (k, q)
+
+
+def test_crowded_places_are_split(spark):
+    """Nearly all made-up points lie in one small area: results stay exact, and queries there meet few points."""
+    from credere.operators import spatial
+
+    rng = random.Random(11)
+    town = [(rng.randint(0, 250), rng.randint(0, 250)) for _ in range(9000)]
+    country = [(rng.randint(-300_000, 300_000), rng.randint(-300_000, 300_000)) for _ in range(60)]
+    pts = [(i, y, x, float(i % 3 == 0)) for i, (y, x) in enumerate(town + country)]
+    qs = [(rng.randint(-5, 255), rng.randint(-5, 255)) for _ in range(40)] + country[:10] + [(400, 400), (-90, 20)]
+    pdf = spark.createDataFrame([(i, y / 10000, x / 10000, v) for i, y, x, v in pts], "nid long, lat double, lon double, v double").repartition(4)
+    qdf = spark.createDataFrame([(y / 10000, x / 10000) for y, x in qs], "lat double, lon double")
+    k = 12
+    want = {q: sorted(((q[0] - y) ** 2 + (q[1] - x) ** 2, i, v) for i, y, x, v in pts)[:k] for q in qs}
+    near = {}
+    for r in spatial.knn_join(qdf, pdf, k, pid="nid", scale=10000.0).collect():
+        near.setdefault((round(r.lat * 10000), round(r.lon * 10000)), []).append((r["rank"], r.nid))
+    assert {q: [i for _, i in sorted(near[q])] for q in want} == {q: [i for _, i, _ in w] for q, w in want.items()}
+    means = {(round(r.lat * 10000), round(r.lon * 10000)): r.value_mean for r in spatial.knn_mean(qdf, pdf, k, pid="nid", value="v", scale=10000.0).collect()}
+    assert means == pytest.approx({q: sum(v for _, _, v in w) / k for q, w in want.items()})
+
+    p = spatial._xy(pdf, "lat", "lon", 10000.0, "_p").drop("lat", "lon").selectExpr("0 as run", "*", "1 as _w")
+    inside = qdf.limit(40).selectExpr("0 as run", "*")
+    met = spatial._candidates(inside, p, ["run"], k, spatial._stats(p, ["run"]), "lat", "lon", 10000.0, None).count()
+    assert met <= 40 * 15 * k
