@@ -1,12 +1,14 @@
 """Remove long strings that occur more than once in a corpus, by blockwise suffix sorting.
 
-Every string of ``LENGTH`` bytes is a suffix cut to that length. Suffixes are dealt to buckets by an
-anchor, the least hash of the 16-byte strings inside them, so equal suffixes always share a bucket and
-stretches of neighbouring suffixes lie in one bucket together. A bucket whose stretches are all equal
-is settled by counting. The others are sorted, one bounded block of buckets at a time: first by their
-leading 32 bytes, and where those tie, by the ranks of sample positions worked out beforehand. The
-sample is a difference cover for the layout of a block: anchors are aligned, so equal suffixes start at
-equal remainders and reach sample positions after equally many bytes.
+Every string of ``LENGTH`` bytes is a suffix cut to that length. A suffix has an anchor, the least hash
+of the 16-byte strings inside it, and reaches at least 92 bytes beyond it on one side. Suffixes are dealt
+to buckets by the anchor with those 92 bytes, so equal suffixes always share a bucket, stretches of
+neighbouring suffixes lie in one bucket together, and a common anchor alone brings nothing together.
+
+A bucket whose stretches are all equal is settled by counting. The others are sorted, one bounded block
+of buckets at a time: first by their leading 32 bytes, and where those tie, by the ranks of sample
+positions worked out beforehand. The sample is a difference cover for the layout of a block: anchors are
+aligned, so equal suffixes start at equal remainders and reach sample positions after equally many bytes.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from credere.sources import read_table
 LENGTH = 200
 GRAM = 16
 WINDOW = LENGTH - GRAM + 1
+BESIDE = (LENGTH - GRAM) // 2  # every suffix holds so many bytes before its anchor, or else behind it
 STEP = 32  # sample positions are the multiples of this
 REACH = 2 * LENGTH  # a stretch never reaches further than this on either side of its anchor
 BLOCK = 4096  # stretches sorted together
@@ -55,7 +58,7 @@ class Hashes:
 
 
 def stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(bucket, content, first, last, anchor): neighbouring suffixes that share an anchor.
+    """(bucket, content, first, last, anchor): neighbouring suffixes that share an anchor and its longer side.
 
     ``first`` and ``last`` are the suffixes' starts, ``content`` a hash of the bytes they cover and of
     the anchor's place in them. The anchor is the leftmost least 16-byte string of each suffix, which
@@ -73,18 +76,21 @@ def stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     ahead = np.minimum.accumulate(padded, axis=1).ravel()
     behind = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
     anchor = (np.minimum(behind[:n], ahead[WINDOW - 1:WINDOW - 1 + n]) & place).astype(np.int64)
-    first = np.flatnonzero(np.diff(anchor, prepend=-1))
+    before = anchor - np.arange(n) >= BESIDE
+    first = np.flatnonzero(np.diff(2 * anchor + before, prepend=-1))
     last = np.append(first[1:], n) - 1
-    anchor = anchor[first]
+    anchor, before = anchor[first], before[first]
+    start = anchor - BESIDE * before
+    bucket = hashes.of(start, start + BESIDE + GRAM) ^ before.astype(np.uint64)
     content = mixed(hashes.of(first, last + LENGTH) + (anchor - first).astype(np.uint64) * _BASE + (last - first).astype(np.uint64))
-    return grams[anchor], content, first, last, anchor
+    return bucket, content, first, last, anchor
 
 
 def utf8(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
 
 
-def all_stretches(texts: DataFrame, wanted: DataFrame | None = None, with_bytes: bool = False) -> DataFrame:
+def all_stretches(texts: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """(row, text) -> one row per stretch, of the buckets in ``wanted`` if given."""
     shared = texts.sparkSession.sparkContext.broadcast(None if wanted is None else bit_filter(wanted, "bucket"))
 
@@ -98,16 +104,29 @@ def all_stretches(texts: DataFrame, wanted: DataFrame | None = None, with_bytes:
                     if shared.value is not None:
                         keep = in_filter(shared.value, bucket)
                         bucket, content, first, last, anchor = (x[keep] for x in (bucket, content, first, last, anchor))
-                    raw = [data[a:b].tobytes() for a, b in zip(first, last + LENGTH)] if with_bytes else None
                     found.append(pd.DataFrame({"bucket": bucket.view(np.int64), "content": content.view(np.int64), "row": row,
-                                               "first": first, "last": last, "anchor": anchor - first} | ({"raw": raw} if with_bytes else {})))
+                                               "first": first, "last": last, "anchor": anchor - first}))
                 yield pd.concat(found)
 
-    schema = "bucket long, content long, row long, first int, last int, anchor int" + ", raw binary" * with_bytes
-    found = texts.select("row", "text").mapInPandas(cut, schema)
+    found = texts.select("row", "text").mapInPandas(cut, "bucket long, content long, row long, first int, last int, anchor int")
     return found if wanted is None else found.join(wanted, "bucket", "left_semi")
 
 
+def with_bytes(found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Stretches (bucket, content, anchor, row, first, last) with the bytes they cover, cut from their texts."""
+    columns = ["bucket", "content", "anchor"]
+    by_row = found.groupBy("row").agg(F.collect_list(F.struct(*columns, "first", "last")).alias("parts"))
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text, parts in zip(batch["text"], batch["parts"]):
+                data = utf8(text)
+                rows = [[*(p[c] for c in columns), data[p["first"]:p["last"] + LENGTH].tobytes()] for p in parts]
+                yield pd.DataFrame(rows, columns=columns + ["raw"])
+
+    return texts.join(by_row, "row").select("text", "parts").mapInPandas(cut, "bucket long, content long, anchor int, raw binary")
+
+
 def sample_ranks(text: np.ndarray) -> np.ndarray:
     """Ranks of the sample positions of ``text`` by what follows them, at least ``LENGTH`` bytes deep."""
     blocks = text.reshape(-1, STEP).copy().view(">u8")
@@ -158,17 +177,17 @@ def repeated_parts(texts: DataFrame) -> DataFrame:
     equal = members.groupBy("bucket", "content").agg(F.count("*").alias("n"))
     settled = members.join(equal.filter("n > 1"), ["bucket", "content"]).select("row", "first", "last")
 
-    mixed_buckets = buckets.filter("differ").select("bucket")
-    different = saved(all_stretches(texts, mixed_buckets, with_bytes=True).groupBy("bucket", "content").agg(
-        F.count("*").alias("n"), F.first("anchor").alias("anchor"), F.first("raw").alias("raw")), "different-stretches")
-    sizes = different.groupBy("bucket").agg(F.count("*").alias("size"))
-    sized = different.join(sizes, "bucket")
+    # of stretches with equal bytes one is enough to compare with the others of the bucket
+    place = F.min(F.struct("row", "first", "last", "anchor")).alias("place")
+    different = saved(members.join(buckets.filter("differ").select("bucket"), "bucket").groupBy("bucket", "content").agg(place),
+                      "different-stretches").select("bucket", "content", "place.*")
+    sized = saved(different.join(different.groupBy("bucket").agg(F.count("*").alias("size")), "bucket"), "sized-stretches")
+    large = sized.filter(F.col("size") > LARGE)
     blocks = max(1, different.count() // BLOCK)
 
     def sort_block(part: pd.DataFrame) -> pd.DataFrame:
         found = repeated_suffixes(part["raw"].tolist(), part["anchor"].to_numpy())
-        rows = [(b, c, first, last) for b, c, n, flags in zip(part["bucket"], part["content"], part["n"], found) if n == 1
-                for first, last in runs(flags)]
+        rows = [(b, c, first, last) for b, c, flags in zip(part["bucket"], part["content"], found) for first, last in runs(flags)]
         return pd.DataFrame(rows, columns=["bucket", "content", "from", "to"])
 
     def list_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -179,13 +198,13 @@ def repeated_parts(texts: DataFrame) -> DataFrame:
                 yield pd.DataFrame({"bucket": b, "content": c, "from": at, "suffix": h.view(np.int64), "place": anchor - at})
 
     schema = "bucket long, content long, from int, to int"
-    sorted_parts = (sized.filter(F.col("size") <= LARGE).withColumn("block", F.pmod(F.xxhash64("bucket"), F.lit(blocks)))
+    parts = (with_bytes(sized.filter(F.col("size") <= LARGE), texts).withColumn("block", F.pmod(F.xxhash64("bucket"), F.lit(blocks)))
                     .groupBy("block").applyInPandas(sort_block, schema))
-    suffixes = sized.filter(F.col("size") > LARGE).select("bucket", "content", "anchor", "raw").mapInPandas(
-        list_suffixes, "bucket long, content long, from int, suffix long, place int")
-    again = suffixes.groupBy("bucket", "suffix", "place").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    counted = suffixes.join(again, ["bucket", "suffix", "place"]).select("bucket", "content", "from", F.col("from").alias("to"))
-    parts = sorted_parts.unionByName(counted)
+    if not large.isEmpty():
+        suffixes = with_bytes(large, texts).mapInPandas(list_suffixes, "bucket long, content long, from int, suffix long, place int")
+        again = suffixes.groupBy("bucket", "suffix", "place").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
+        parts = parts.unionByName(suffixes.join(again, ["bucket", "suffix", "place"])
+                                  .select("bucket", "content", "from", F.col("from").alias("to")))
     return settled.unionByName(members.join(parts, ["bucket", "content"]).select(
         "row", (F.col("first") + F.col("from")).alias("first"), (F.col("first") + F.col("to")).alias("last")))
 
