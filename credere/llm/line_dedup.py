@@ -241,8 +241,8 @@ def repeated_lines(documents: DataFrame, row: str) -> DataFrame:
             .agg(F.sort_array(F.collect_list("place.number")).alias("repeated")))
 
 
-def without_repeats(documents: DataFrame) -> DataFrame:
-    """``documents`` with a struct ``lines``: number of lines, numbers of those that repeat, and the remaining text.
+def without_repeats(documents: DataFrame, into: str = "lines") -> DataFrame:
+    """``documents`` with a struct ``into``: number of lines, numbers of those that repeat, and the remaining text.
 
     ``documents`` must be a table read from files, whose rows keep their order when read again.
     """
@@ -254,7 +254,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     kept = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(
         F.array_join(F.filter(lines, lambda line, i: ~F.array_contains(repeated, i)), "\n"))
     return numbered.join(found, row, "left").withColumn(
-        "lines", F.struct(F.coalesce(F.size(lines), F.lit(0)).alias("n"), repeated.alias("repeated"), kept.alias("text"))).drop(row, "_repeated")
+        into, F.struct(F.coalesce(F.size(lines), F.lit(0)).alias("n"), repeated.alias("repeated"), kept.alias("text"))).drop(row, "_repeated")
 
 
 def find_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,6 +266,6 @@ def find_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents without repeated lines, columns unchanged; a document that had no other lines goes."""
-    names = documents.columns
-    left = without_repeats(documents).filter((F.size("lines.repeated") == 0) | F.col("lines.text").rlike(r"[^\x00-\x20]"))
-    return left.withColumn("text", F.col("lines.text")).select(*names)
+    left = "_lines_left"
+    found = without_repeats(documents, left).filter((F.size(f"{left}.repeated") == 0) | F.col(f"{left}.text").rlike(r"[^\x00-\x20]"))
+    return found.withColumn("text", F.col(f"{left}.text")).drop(left)

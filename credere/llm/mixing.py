@@ -120,8 +120,8 @@ def deal_blocks(quotas: DataFrame, depth: int) -> DataFrame:
 
 def plan_mix(documents: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
              weights: tuple[int, ...] = (5, 2, 1), most: float = 3.0, shards: int = 16,
-             rows_per_block: int = 500) -> DataFrame:
-    """``documents`` with a struct ``mix``: size, source_size, target and ``shards``, one entry for each time the document is taken.
+             rows_per_block: int = 500, into: str = "mix") -> DataFrame:
+    """``documents`` with a struct ``into``: size, source_size, target and ``shards``, one entry for each time the document is taken.
 
     Size is the number of words (0 for a null text). Rows that agree in key and size are taken
     together. ``shards`` is a power of two. Sources are the mix's ingredients: one row each is kept
@@ -172,7 +172,7 @@ def plan_mix(documents: DataFrame, key: str = "doc_id", text: str = "text", sour
     left_out = F.col("fitting").isNotNull() & ~F.array_contains("fitting", F.col("unit"))
     times = F.when(left_out, F.slice("shards", 1, F.greatest(F.size("shards") - 1, F.lit(0)))).otherwise(F.col("shards"))
     return located.join(plan, ["number", "block"], "left").select("row.*", F.struct(
-        "size", "source_size", "target", F.coalesce(times, F.array().cast("array<bigint>")).alias("shards")).alias("mix"))
+        "size", "source_size", "target", F.coalesce(times, F.array().cast("array<bigint>")).alias("shards")).alias(into))
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +187,7 @@ def draw_mix(documents: DataFrame) -> DataFrame:
 
     Each output partition holds whole shards or a part of one, in random order.
     """
-    shard, order = f"shard_{SEED}", f"order_{SEED}"
-    drawn = plan_mix(documents).select("*", F.posexplode("mix.shards").alias(order, shard)).drop("mix")
+    shard, order, mix = f"shard_{SEED}", f"order_{SEED}", f"mix_{SEED}"
+    drawn = plan_mix(documents, into=mix).select("*", F.posexplode(f"{mix}.shards").alias(order, shard)).drop(mix)
     drawn = drawn.withColumn(order, F.xxhash64(F.lit(SEED), order, "doc_id", "text"))
     return drawn.repartitionByRange(shard, order).sortWithinPartitions(shard, order).drop(shard, order)
