@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from credere.functions.columns import safe_div
 from credere.operators.ordering import cumulative, ntile_from_position, positions
 from credere.operators.quantiles import exact_quantiles
+from credere.session import written_once
 
 
 def score_counts(df: DataFrame, by: list[str], target: str, score: str) -> DataFrame:
@@ -28,7 +29,11 @@ def auc_by(df: DataFrame, by: list[str], target: str, score: str) -> DataFrame:
     AUC counts each (bad, good) pair with the bad scored higher as 1 and a tie as 1/2;
     gini = 2 * AUC - 1; both null when a class is absent.
     """
-    counts = score_counts(df, by, target, score)
+    return auc_of_counts(score_counts(df, by, target, score), by, score)
+
+
+def auc_of_counts(counts: DataFrame, by: list[str], score: str) -> DataFrame:
+    """As :func:`auc_by`, from the output of :func:`score_counts`."""
     c = cumulative(counts, by, score, ["_good"])
     c = c.withColumn("_credit", F.col("_bad") * (F.col("cum__good") - F.col("_good") + F.col("_good") / 2.0))
     agg = c.groupBy(*by).agg(F.sum("_n").alias("rows"), F.sum("_bad").alias("bads"),
@@ -227,6 +232,31 @@ def woe_table(binned: DataFrame, target: str, by: list[str], bin_col: str = "bin
     return g.withColumn("woe", F.when(ok, F.log(F.col("good_share") / F.col("bad_share"))))
 
 
+def rank_power(df: DataFrame, target: str, by: str, scale: str, n: int = 10) -> DataFrame:
+    """rows, bads, IV over rank bins and Gini of the raw value, per ``feature`` and ``by``.
+
+    ``df`` is long: feature, value, target, a population (``by``) and ``scale``, the population that sets
+    its bins. There, the bin of a value is the share of values at most as large, in n-ths, rounded up.
+    A bin without goods or bads adds nothing to the IV; IV and Gini are null when a class is absent.
+    Rows are counted per distinct value before anything is ordered or joined.
+    """
+    counts = written_once(score_counts(df, ["feature", by, scale], target, "value"))
+    own = counts.filter(F.col(by) == F.col(scale)).select("feature", scale, "value", "_n")
+    size = own.groupBy("feature", scale).agg(F.sum("_n").alias("_size"))
+    bins = (cumulative(own, ["feature", scale], "value", ["_n"]).join(size, ["feature", scale])
+            .select("feature", scale, "value", F.expr(f"({n} * cum__n + _size - 1) div _size").alias("bin")))
+    per_bin = (counts.join(bins, ["feature", scale, "value"]).groupBy("feature", by, "bin")
+               .agg(F.sum("_good").alias("goods"), F.sum("_bad").alias("bads")))
+    everything = Window.partitionBy("feature", by)
+    good = safe_div(F.col("goods").cast("double"), F.sum("goods").over(everything))
+    bad = safe_div(F.col("bads").cast("double"), F.sum("bads").over(everything))
+    iv = (per_bin.select("feature", by, good.alias("g"), bad.alias("b")).groupBy("feature", by)
+          .agg(F.sum(F.when((F.col("g") > 0) & (F.col("b") > 0), (F.col("g") - F.col("b")) * F.log(F.col("g") / F.col("b")))
+                     .otherwise(0.0)).alias("iv")))
+    power = auc_of_counts(counts, ["feature", by], "value").join(iv, ["feature", by])
+    return power.select("feature", by, "rows", "bads", F.when(F.col("gini").isNotNull(), F.col("iv")).alias("iv"), "gini")
+
+
 def log_loss_expr(target: str, score: str, eps: float = 1e-15):
     p = F.least(F.greatest(F.col(score).cast("double"), F.lit(eps)), F.lit(1 - eps))
     y = F.col(target).cast("double")

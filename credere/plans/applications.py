@@ -80,17 +80,22 @@ LIVING_COST = 1500.0
 def affordability_ratios(spark: SparkSession, data_dir: str, living_cost: float = LIVING_COST) -> DataFrame:
     """(debt + instalment + living cost) / income for reported and bureau-estimated debt
     against reported, grid-predicted and lesser income."""
-    c = cases(spark, data_dir)
-    acc = table(spark, data_dir, "bureau_accounts").filter(F.col("closed").isNull())
-    est = acc.groupBy("case_id").agg(F.sum("instalment").alias("_est"))
-    h = history_at(c.select("case_id", "grid_id", "month", "income", "debt", "instalment"),
-                   table(spark, data_dir, "grid_history").withColumnRenamed("income", "predicted_income"),
-                   ["predicted_income"])
+    return affordability_of(cases(spark, data_dir), table(spark, data_dir, "bureau_accounts"),
+                            table(spark, data_dir, "grid_history"), living_cost)
+
+
+def affordability_of(c: DataFrame, accounts: DataFrame, history: DataFrame, living_cost: float = LIVING_COST,
+                     keep: list[str] | None = None) -> DataFrame:
+    """The ratios of the cases ``c``, with ``keep`` of their own columns."""
+    keep = list(keep or [])
+    est = accounts.filter(F.col("closed").isNull()).groupBy("case_id").agg(F.sum("instalment").alias("_est"))
+    h = history_at(c.select(*dict.fromkeys(["case_id", "grid_id", "month", "income", "debt", "instalment"] + keep)),
+                   history.withColumnRenamed("income", "predicted_income"), ["predicted_income"])
     x = h.join(est, "case_id", "left").withColumn("estimated_debt", F.coalesce("_est", F.lit(0.0)))
     incomes = {"reported": F.col("income"), "predicted": F.col("predicted_income"),
                "lesser": F.least("income", "predicted_income")}
     debts = {"reported": F.col("debt"), "estimated": F.col("estimated_debt")}
-    cols = ["case_id", "estimated_debt", "predicted_income"]
+    cols = ["case_id", *keep, "estimated_debt", "predicted_income"]
     for dn, d in debts.items():
         for iname, i in incomes.items():
             v = F.when(d.isNotNull() & i.isNotNull() & (i > 0), (d + F.col("instalment") + living_cost) / i)
@@ -127,13 +132,17 @@ def scorecard_score(segment: F.Column, risk: F.Column, grid: F.Column, cards: di
     return F.when(risk.isNotNull(), out)
 
 
+def with_grid_score(c: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``grid_score``: the published score of the case's grid and segment; unscored grids take defaults."""
+    g = (F.when(F.col("segment") == "NTC", F.coalesce("score_new", F.lit(DEFAULT_SCORE_NEW)))
+         .when(F.col("segment") == "Others", F.coalesce("score_existing", F.lit(DEFAULT_SCORE_EXISTING))))
+    return history_at(c, history, ["score_existing", "score_new"]).withColumn("grid_score", g).drop("score_existing", "score_new")
+
+
 def apply_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-segment scorecards on the incumbent and grid scores; unscored grids take defaults."""
     c = cases(spark, data_dir).select("case_id", "segment", "grid_id", "month", "risk_score")
-    h = history_at(c, table(spark, data_dir, "grid_history"), ["score_existing", "score_new"])
-    g = (F.when(F.col("segment") == "NTC", F.coalesce("score_new", F.lit(DEFAULT_SCORE_NEW)))
-         .when(F.col("segment") == "Others", F.coalesce("score_existing", F.lit(DEFAULT_SCORE_EXISTING))))
-    h = h.withColumn("grid_score", g)
+    h = with_grid_score(c, table(spark, data_dir, "grid_history"))
     return h.select("case_id", "segment", "grid_score",
                     scorecard_score(F.col("segment"), F.col("risk_score"), F.col("grid_score")).alias("score"))
 

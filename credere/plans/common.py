@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from credere.operators.cases import first_approved
+from credere.session import scratch_path
 from credere.sources.tables import read_table
 
 TARGETS = ["fpd30", "fspd30", "fstpd30", "fstqpd30"]
@@ -52,3 +53,10 @@ def cases(spark: SparkSession, data_dir: str, text: bool = False, columns: list[
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
+
+
+def written(df: DataFrame, path: str | None, name: str) -> DataFrame:
+    """``df`` written as Parquet to ``path`` (a new folder under the checkpoint root, if none is given) and read back."""
+    path = path or scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
