@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,16 +55,24 @@ def text_key(text: str = "text") -> Column:
 FILTER_BITS = 26
 
 
-def bit_filter(hashes: DataFrame, column: str) -> np.ndarray:
-    """Which of 2**26 ranges of 64-bit hashes occur: 8 MB to broadcast, whatever the table's size.
+def bit_filter(hashes: DataFrame, column: str = "hash") -> np.ndarray:
+    """Which of 2**26 ranges of 64-bit hashes occur: 8 MB to broadcast, put together in 16 parts outside the driver.
 
     It lets tasks leave out most rows that a later join would drop; the join still decides.
     """
-    place = F.shiftrightunsigned(F.col(column), 64 - FILTER_BITS)
-    marked = (hashes.select(F.shiftrightunsigned(place, 3).cast("int").alias("byte"), F.pmod(place, F.lit(8)).cast("int").alias("bit"))
-              .groupBy("byte").agg(F.bit_or(F.expr("shiftleft(1, bit)")).alias("bits")).toPandas())
+    part = 1 << (FILTER_BITS - 10)  # 64-bit numbers
+
+    def packed(rows: pa.Table) -> pa.Table:
+        bits, at = np.zeros(part, "<i8"), rows.column("at").to_numpy()
+        bits[at % part] = rows.column("bits").to_numpy()
+        return pa.table({"part": pa.array([at[0] // part], pa.int64()), "bits": pa.array([bits.tobytes()], pa.binary())})
+
+    place = F.shiftrightunsigned(column, 64 - FILTER_BITS).cast("int").alias("place")
+    found = (hashes.select(place).groupBy(F.expr("place div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, place % 64))").alias("bits"))
+             .groupBy(F.expr(f"at div {part}")).applyInArrow(packed, "part long, bits binary").collect())
     bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    bits[marked["byte"].to_numpy(np.int64)] = marked["bits"].to_numpy(np.uint8)
+    for row in found:
+        bits[row.part * part * 8:(row.part + 1) * part * 8] = np.frombuffer(row.bits, np.uint8)
     return bits
 
 

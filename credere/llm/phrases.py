@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from credere.llm.common import FILTER_BITS, in_filter, saved
+from credere.llm.common import bit_filter, in_filter, saved
 from credere.llm.words import FACTOR, gapped_hashes, mixed
 from credere.sources import read_table
 
@@ -94,24 +94,6 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]
             yield lang, find_words(b"".join(held), lang)
 
 
-def _marked(hashes: DataFrame) -> np.ndarray:
-    """The filter of :func:`in_filter`: 8 MB, put together in 16 parts outside the driver, whatever the table's size."""
-    part = 1 << (FILTER_BITS - 10)  # 64-bit numbers
-
-    def packed(rows: pa.Table) -> pa.Table:
-        bits, at = np.zeros(part, "<i8"), rows.column("at").to_numpy()
-        bits[at % part] = rows.column("bits").to_numpy()
-        return pa.table({"part": pa.array([at[0] // part], pa.int64()), "bits": pa.array([bits.tobytes()], pa.binary())})
-
-    place = F.shiftrightunsigned("hash", 64 - FILTER_BITS).cast("int").alias("place")
-    found = (hashes.select(place).groupBy(F.expr("place div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, place % 64))").alias("bits"))
-             .groupBy(F.expr(f"at div {part}")).applyInArrow(packed, "part long, bits binary").collect())
-    bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    for row in found:
-        bits[row.part * part * 8:(row.part + 1) * part * 8] = np.frombuffer(row.bits, np.uint8)
-    return bits
-
-
 def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
@@ -219,7 +201,7 @@ def mine_phrases(documents: DataFrame, support: int = 10, longest: int = 3, shar
     words = saved(_counted(texts, range(1, 2)), "words")
     frequent = words.filter(F.col("f") >= support)
     sizes = range(2, longest + 1)
-    candidates = _marked(_mined(texts, sizes, support, _marked(_word_hashes(frequent))))
+    candidates = bit_filter(_mined(texts, sizes, support, bit_filter(_word_hashes(frequent))))
     phrases = saved(_counted(texts, sizes, candidates).filter(F.col("f") >= support), "phrases")
     scored = _cut_scores(phrases.withColumnRenamed("f", "a"), frequent.unionByName(phrases))
     inner = phrases.filter("words > 2").withColumn("w", F.split("phrase", " "))
