@@ -198,17 +198,22 @@ def _class_weights(df: DataFrame) -> DataFrame:
     return df.withColumn("_w", F.when(F.col("y") == 1, ratio).otherwise(F.lit(1.0)))
 
 
+def debit_population(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """Durables cases with their debit-slot features, and the names of the predictors."""
+    c = modelling_population(cases(spark, data_dir)).select("case_id", "decision_date", "risk_score",
+                                                              F.col(Y).cast("int").alias("y"))
+    sf = slot_features(table(spark, data_dir, "debit_history"))
+    # the few codes and reasons pack so well in Parquet that Spark takes the wide features for small enough to broadcast
+    return sf.hint("merge").join(c, "case_id"), [x for x in sf.columns if x != "case_id"] + ["risk_score"]
+
+
 def debit_mandate_model(spark: SparkSession, data_dir: str, model_path: str | None = None,
                         report_dir: str | None = None) -> DataFrame:
     """Class-weighted boosted trees on debit-slot features and the incumbent score for
     durables cases; train before 2019-04-01, test after. With ``report_dir`` the test lift
     and KS tables and the train-vs-test PSI of the score are written as Parquet."""
-    c = modelling_population(cases(spark, data_dir)).select("case_id", "decision_date", "risk_score",
-                                                              F.col(Y).cast("int").alias("y"))
-    sf = slot_features(table(spark, data_dir, "debit_history"))
-    pop = sf.join(c, "case_id")
-    feats = [x for x in sf.columns if x != "case_id"] + ["risk_score"]
-    train, test = _split(pop)
+    pop, feats = debit_population(spark, data_dir)
+    train, _ = _split(pop)
     loaded = _fit_blend(spark, _class_weights(_with_validation(train)), feats, "debit-model", model_path, weight="_w")
     scored = loaded.transform(pop).withColumn(
         "split", F.when(F.col("decision_date") < F.lit(TEST_FROM).cast("date"), "train").otherwise("test"))

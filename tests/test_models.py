@@ -67,3 +67,12 @@ def test_learning_curve_and_importances(spark, sf_mid):
     imp = md.feature_importances(spark, sf_mid).collect()
     assert imp[0]["feature"] == "risk_score"
     assert abs(sum(r["importance"] for r in imp) - 1) < 1e-9 and [r["rank"] for r in imp] == list(range(1, len(imp) + 1))
+
+
+def test_debit_features_are_not_broadcast(spark, sf_small, capsys):
+    """However small the table looks on disk, its wide features never pass through the driver."""
+    from credere.plans.modelling import debit_population
+
+    debit_population(spark, sf_small)[0].explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
