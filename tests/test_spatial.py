@@ -150,3 +150,16 @@ def test_crowded_places_are_split(spark):
     inside = qdf.limit(40).selectExpr("0 as run", "*")
     met = spatial._candidates(inside, p, ["run"], k, spatial._stats(p, ["run"]), "lat", "lon", 10000.0, None).count()
     assert met <= 40 * 15 * k
+
+
+def test_disc_counts_equal_comparing_all_pairs():
+    """Made-up lattice points: running sums along rows give the counts of all pairs, also on the edge of a disc."""
+    import numpy as np
+
+    from credere.operators.discs import counts_by_pairs, counts_by_rows
+
+    rng = np.random.default_rng(5)
+    y, x = rng.integers(-40, 60, (2, 500))
+    py, px = rng.integers(-90, 110, (2, 3000))
+    w, limits = rng.integers(1, 5, 3000), [25.0, 100.0, 30.0 ** 2]
+    assert (counts_by_rows(y, x, py, px, w, limits) == counts_by_pairs(y, x, py, px, w, limits)).all()
