@@ -1,5 +1,8 @@
 import numpy as np
+from pyspark.sql import functions as F
+
 from credere.operators.nearest import nearest_columns, possible_neighbours, side_by_side
+from credere.operators.sampling import smallest_by_hash
 
 
 def test_queries_side_by_side_share_few_candidates_and_lose_none():
@@ -14,3 +17,16 @@ def test_queries_side_by_side_share_few_candidates_and_lose_none():
         compared += len(rows) * len(near)
         assert (near[nearest_columns(y[rows], x[rows], py[near], px[near], 300)[0]] == want[rows]).all()
     assert compared < 3 * 300 * 600
+
+
+def test_smallest_hashes_are_exact_with_ties_and_unequal_slices(spark):
+    rows = [(s, i, h) for s, n in (("a", 5000), ("b", 40), ("c", 300)) for i in range(n)
+            for h in [i // 7 * 10**15 if s == "a" else 12 if s == "b" else (i * 2654435761 % 2**32) * 2**31]]
+    df = spark.createDataFrame(rows, "s string, id long, h long").withColumn("h", F.col("h").cast("decimal(20,0)"))
+    cap = F.when(F.col("s") == "a", 1003).when(F.col("s") == "b", 9).otherwise(1000)
+    got = {(r.s, r.id, r["_size"]) for r in smallest_by_hash(df, ["s"], "h", "id", cap).collect()}
+    want = set()
+    for s, n in (("a", 1003), ("b", 9), ("c", 1000)):
+        own = sorted((h, i) for t, i, h in rows if t == s)
+        want |= {(s, i, len(own)) for _, i in own[:n]}
+    assert got == want
