@@ -163,3 +163,49 @@ def test_disc_counts_equal_comparing_all_pairs():
     py, px = rng.integers(-90, 110, (2, 3000))
     w, limits = rng.integers(1, 5, 3000), [25.0, 100.0, 30.0 ** 2]
     assert (counts_by_rows(y, x, py, px, w, limits) == counts_by_pairs(y, x, py, px, w, limits)).all()
+
+
+def test_counts_in_cells_equal_comparing_all_pairs():
+    """Made-up points, most of them in one town and some on the edge of a disc, against all pairs."""
+    import numpy as np
+
+    from credere.operators.discs import counts_by_cells
+
+    rng = np.random.default_rng(5)
+    py, px = (np.concatenate([rng.uniform(0, 1, 2000), rng.normal(0.3, 0.003, 3000), [0.5, 0.5, 0.75]]).round(5) for _ in range(2))
+    w = rng.integers(1, 4, len(py))
+    y, x = (np.concatenate([rng.uniform(-0.2, 1.2, 300), rng.normal(0.3, 0.01, 300), [0.5]]).round(4) for _ in range(2))
+    r = np.concatenate([rng.uniform(0, 1.5, 300), rng.uniform(0, 0.02, 300), [0.25]])
+    d2 = (y[:, None] - py) ** 2 + (x[:, None] - px) ** 2
+    assert (counts_by_cells(y, x, r, py, px, w, False) == (np.sqrt(d2) < r[:, None]) @ w).all()
+    assert (counts_by_cells(y, x, r * r, py, px, w, True) == (d2 < (r * r)[:, None]) @ w).all()
+
+
+def test_a_wide_circle_meets_few_tiles(spark, monkeypatch):
+    """Made-up outlets: ranks are exact, and a query goes to few groups, however many points its circle holds."""
+    import numpy as np
+
+    from credere.operators import spatial as S
+
+    rng = np.random.default_rng(6)
+    py, px, y, x, r = rng.uniform(0, 1, 4000), rng.uniform(0, 1, 4000), rng.uniform(0, 1, 200), rng.uniform(0, 1, 200), rng.uniform(0, 0.8, 200)
+    points = spark.createDataFrame([(float(a), float(b)) for a, b in zip(py, px)], "lat double, lon double")
+    queries = spark.createDataFrame([(i, float(y[i]), float(x[i]), float(r[i])) for i in range(200)], "id long, lat double, lon double, r double")
+    expected = (np.hypot(y[:, None] - py, x[:, None] - px) < r[:, None]).sum(axis=1)
+    met, task = spark.sparkContext.accumulator(0), S.cell_counts
+
+    def counted(*args):
+        run = task(*args)
+
+        def counting(queries, points):
+            met.add(queries.num_rows)
+            return run(queries, points)
+        return counting
+
+    monkeypatch.setattr(S, "cell_counts", counted)
+    found = {v["id"]: v["closer"] for v in S.closer_than(queries, points, qkey="id", radius="r").collect()}
+    assert [found[i] for i in range(200)] == expected.tolist()
+    assert 200 <= met.value <= 4 * 200
+    monkeypatch.setattr(S, "DISC_POINTS", 100)  # tiles too full for wide circles
+    found = {v["id"]: v["closer"] for v in S.closer_than(queries, points, qkey="id", radius="r").collect()}
+    assert [found[i] for i in range(200)] == expected.tolist()
