@@ -18,7 +18,7 @@ from credere.functions.columns import clean_number, hash_rank_key, logit, sigmoi
 from credere.operators import metrics as M
 from credere.operators import models as ML
 from credere.operators.cases import modelling_population
-from credere.plans.common import cases, table
+from credere.plans.common import cases, table, written
 from credere.plans.debit import slot_features
 from credere.plans.gateway import interactions, bands
 from credere.plans.grids import DEFAULT_SCORE_EXISTING, history_at
@@ -262,7 +262,8 @@ def loyalty_blended_score(spark: SparkSession, data_dir: str, model_path: str |
     feats_df = summary(ev).drop("first_date", "last_date").join(eb, "case_id", "left").join(last_values(ev), "case_id", "left")
     c = cases(spark, data_dir, columns=["product", "matured_120", "risk_score", Y]).select(
         "case_id", "product", "decision_date", "matured_120", "risk_score", Y)
-    x = feats_df.join(c, "case_id").filter(F.col("risk_score").isNotNull())
+    # every scan of the fit reads this table, so the events are worked through once
+    x = written(feats_df.join(c, "case_id").filter(F.col("risk_score").isNotNull()), None, "loyalty-model-features")
     skip = {"case_id", "product", "decision_date", "matured_120", "fpd30", "fspd30", "fstpd30", "fstqpd30", "risk_score"}
     numeric = [n for n, t in x.dtypes if n not in skip and t in ("double", "bigint", "int", "float", "smallint", "tinyint")]
     feats = numeric + ["risk_score"]

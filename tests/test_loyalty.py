@@ -58,3 +58,11 @@ def test_feature_columns_are_filled_without_a_wide_pivot(spark, tmp_path, monkey
 def test_feature_table_has_no_pivot_in_its_plan(spark, sf_small):
     plan = ly.loyalty_customer_features(spark, sf_small)._jdf.queryExecution().toString()
     assert "pivotfirst" not in plan.lower() and "FlatMapCoGroups" in plan
+
+
+def test_blended_score_works_through_the_events_once(spark, sf_mid):
+    from credere.plans.modelling import loyalty_blended_score
+
+    scored = loyalty_blended_score(spark, sf_mid, max_iter=2)
+    assert not [f for f in scored.inputFiles() if "loyalty_activity" in f]
+    assert scored.filter("score between 0 and 1").count() == scored.count() > 0
