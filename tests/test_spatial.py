@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from credere.plans import spatial as sp
 from oracle import assert_same
@@ -209,3 +210,14 @@ def test_a_wide_circle_meets_few_tiles(spark, monkeypatch):
     monkeypatch.setattr(S, "DISC_POINTS", 100)  # tiles too full for wide circles
     found = {v["id"]: v["closer"] for v in S.closer_than(queries, points, qkey="id", radius="r").collect()}
     assert [found[i] for i in range(200)] == expected.tolist()
+
+
+def test_training_months_are_plain_comparisons(spark):
+    from datetime import date, timedelta
+
+    days = [date(2018, 1, 1) + timedelta(n) for n in range(0, 800, 7)]
+    rows = spark.createDataFrame([(d,) for d in [*days, None]], "d date")
+    runs = sp._runs_for(lambda m: (F.date_sub(m, 450) <= F.col("d")) & (F.col("d") < F.date_sub(m, 150)), "2018-11-01", "2019-12-01")
+    months = [date(2018, 11, 1), date(2018, 12, 1), *[date(2019, m, 1) for m in range(1, 13)]]
+    for r in rows.select("d", runs.alias("runs")).collect():
+        assert r["runs"] == [m for m in months if r["d"] and m - timedelta(450) <= r["d"] < m - timedelta(150)]
